@@ -41,3 +41,14 @@ def keep_latest(
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
+
+
+def keep_latest_sql(source: str, key: str = "event_id",
+                    version: str = VERSION, tiebreak: Sequence[str] = TIEBREAK) -> str:
+    """Reference SQL of :func:`keep_latest` over the relation ``source``."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in (version, *tiebreak))
+    return f"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank FROM ({source}))
+WHERE _rank = 1
+"""

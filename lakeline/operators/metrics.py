@@ -67,3 +67,26 @@ def number_sorted(ordered: DataFrame, name: str) -> DataFrame:
         .withColumn(name, (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("bigint"))
         .drop("_pid", "_mid", "_first", "_offset")
     )
+
+
+def duckdb_mean6(column: str) -> str:
+    """DuckDB SQL for the mean of a 2-place decimal rounded half away from zero to 6 places.
+
+    DuckDB's ``avg`` returns an unrounded double, so reference SQL computes the
+    mean in integer arithmetic instead: cents * 10^4 / n, rounded half up on
+    the magnitude.
+    """
+    s, n = f"sum({column})", f"count({column})"
+    return (
+        f"CAST((sign({s}) * ((abs({s} * 100)::HUGEINT * 20000 + {n}) // (2 * nullif({n}, 0))))"
+        f"::DECIMAL(38,0) * 0.000001::DECIMAL(7,6) AS DECIMAL(22,6))"
+    )
+
+
+def daily_metrics_sql(source: str) -> str:
+    """Reference SQL (DuckDB) of :func:`daily_metrics` over the relation ``source``."""
+    return f"""
+SELECT event_date, region_code, count(*) AS event_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount, {duckdb_mean6('amount')} AS avg_amount
+FROM ({source}) GROUP BY event_date, region_code
+"""

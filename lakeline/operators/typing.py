@@ -78,3 +78,21 @@ def reject_reason() -> Column:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows, unchanged, that validation drops, with the field that failed."""
     return raw.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) for the typing rules above, used by the tests to
+# check the Spark jobs against an independent engine.  Regular expressions guard
+# every cast, because DuckDB's own casts accept more text than the rules allow.
+TYPED_DELIVERIES_SQL = r"""
+SELECT
+  CASE WHEN regexp_full_match(event_id, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+       THEN try_cast(regexp_extract(event_id, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS event_id,
+  CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(event_date, '%Y-%m-%d')::DATE END AS event_date,
+  CASE WHEN regexp_full_match(amount_str, '\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*')
+       THEN try_cast(trim(amount_str) AS DECIMAL(18,2)) END AS amount,
+  trim(upper(region_code), ' ') AS region_code,
+  _ingested_at,
+  _source
+FROM raw_deliveries
+"""

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.functions import utc_text
-from lakeline.operators.dedup import keep_latest
-from lakeline.operators.metrics import GOLD_KEYS, daily_metrics, sorted_report
+from lakeline.operators.dedup import keep_latest, keep_latest_sql
+from lakeline.operators.metrics import GOLD_KEYS, daily_metrics, daily_metrics_sql, sorted_report
 from lakeline.operators.typing import (
-    BRONZE_COLUMNS,
+    TYPED_DELIVERIES_SQL,
     PAYLOAD_COLUMNS,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
@@ -224,3 +224,42 @@ def bronze_replay(spark: SparkSession, folder: str) -> DataFrame:
             (layer, b.count(), a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
         )
     return spark.createDataFrame(rows, "layer string, row_count bigint, same_as_single_run boolean")
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+SILVER_REBUILD_SQL = keep_latest_sql(
+    f"SELECT * FROM ({TYPED_DELIVERIES_SQL}) WHERE event_id IS NOT NULL AND event_date IS NOT NULL"
+)
+GOLD_DAILY_METRICS_SQL = daily_metrics_sql(SILVER_REBUILD_SQL)
+GOLD_DIMENSION_SQL = f"""
+SELECT region_code, min(event_date) AS first_date, max(event_date) AS last_date, count(*) AS days
+FROM ({GOLD_DAILY_METRICS_SQL}) GROUP BY region_code
+"""
+GOLD_REGION_REPORT_SQL = f"""
+SELECT g.event_date, g.region_code, r.region_name, r.country_code, r.currency,
+       g.event_count, g.total_amount, g.avg_amount
+FROM ({GOLD_DAILY_METRICS_SQL}) g LEFT JOIN region_codes r ON g.region_code = r.region_code
+"""
+GOLD_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_date ASC NULLS FIRST, region_code ASC NULLS FIRST) AS position, *
+FROM ({GOLD_DAILY_METRICS_SQL})
+"""
+SILVER_PREVIEW_SQL = f"SELECT * FROM ({SILVER_REBUILD_SQL}) ORDER BY event_id LIMIT 20"
+BRONZE_APPEND_SQL = "SELECT * FROM raw_deliveries"
+SCHEMA_EVOLUTION_APPEND_SQL = """
+SELECT event_id, event_date, amount_str, region_code, _ingested_at, _source, _file_name,
+       CASE WHEN _ingested_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00' THEN channel END AS channel
+FROM raw_deliveries
+"""
+LINEAGE_STAMP_SQL = """
+SELECT event_id, event_date, amount_str, region_code,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _ingested_at, 'replay_batch' AS _source
+FROM raw_deliveries
+"""
+RAW_SOURCE_SQL = """
+SELECT CAST(event_id AS VARCHAR) AS event_id, strftime(event_date, '%Y-%m-%d') AS event_date,
+       CAST(amount AS VARCHAR) AS amount, region_code,
+       strftime(timezone('UTC', _ingested_at), '%Y-%m-%d %H:%M:%S') AS _ingested_at, _source
+FROM silver_snapshot
+"""
+TABLE_OVERWRITE_SQL = GOLD_DAILY_METRICS_SQL
