@@ -81,3 +81,25 @@ def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of a date's month."""
     return F.trunc(_col(c), "month")
+
+
+def lag_days(ts: Column | str, day: Column | str) -> Column:
+    """Whole days from a business day to the UTC day of an instant (may be negative)."""
+    return F.datediff(utc_date(ts), _col(day))
+
+
+def ratio_half_up(num: Column, den: Column, scale: int = 6, precision: int = 22) -> Column:
+    """``num / den`` of two 2-place decimals, rounded half away from zero, exactly.
+
+    Computed on integer cents so the result is rounded once, at ``scale``,
+    never through an intermediate scale.  Null when ``den`` is 0 or null.
+    """
+    n = (num * 100).cast("decimal(38,0)")
+    d = (den * 100).cast("decimal(38,0)")
+    factor = F.lit(10**scale).cast("decimal(38,0)")
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    top = (F.abs(n) * factor * 2 + F.abs(d)).cast("decimal(38,0)")
+    bottom = (F.abs(d) * 2).cast("decimal(38,0)")
+    q = ((top - top % bottom) / bottom).cast("decimal(38,0)")
+    out = (q * sign).cast("decimal(38,0)") / factor
+    return F.when(d != 0, out.cast(f"decimal({precision},{scale})"))

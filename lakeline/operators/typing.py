@@ -83,15 +83,37 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the typing rules above, used by the tests to
 # check the Spark jobs against an independent engine.  Regular expressions guard
 # every cast, because DuckDB's own casts accept more text than the rules allow.
-TYPED_DELIVERIES_SQL = r"""
+def id_sql(c: str = "event_id") -> str:
+    return (
+        rf"CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*') "
+        rf"THEN try_cast(regexp_extract({c}, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+def date_sql(c: str = "event_date") -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
+    )
+
+
+def amount_sql(c: str = "amount_str") -> str:
+    return (
+        rf"CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*') "
+        rf"THEN try_cast(trim({c}) AS DECIMAL(18,2)) END"
+    )
+
+
+def region_sql(c: str = "region_code") -> str:
+    return f"trim(upper({c}), ' ')"
+
+
+TYPED_DELIVERIES_SQL = f"""
 SELECT
-  CASE WHEN regexp_full_match(event_id, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
-       THEN try_cast(regexp_extract(event_id, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS event_id,
-  CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-       THEN try_strptime(event_date, '%Y-%m-%d')::DATE END AS event_date,
-  CASE WHEN regexp_full_match(amount_str, '\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*')
-       THEN try_cast(trim(amount_str) AS DECIMAL(18,2)) END AS amount,
-  trim(upper(region_code), ' ') AS region_code,
+  {id_sql()} AS event_id,
+  {date_sql()} AS event_date,
+  {amount_sql()} AS amount,
+  {region_sql()} AS region_code,
   _ingested_at,
   _source
 FROM raw_deliveries

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeline.plans import fields, medallion
+from lakeline.plans import app_feed, business, fields, medallion, monitoring, sql_route, upserts
 from tests.oracle import assert_same
 
 CASES = {
@@ -24,6 +24,36 @@ CASES = {
     "gold_dimension": (medallion.gold_dimension, medallion.GOLD_DIMENSION_SQL),
     "gold_region_report": (medallion.gold_region_report, medallion.GOLD_REGION_REPORT_SQL),
     "silver_preview": (medallion.silver_preview, medallion.SILVER_PREVIEW_SQL),
+    "silver_merge_sql": (sql_route.silver_merge_sql, sql_route.SILVER_MERGE_SQL_SQL),
+    "keep_latest_raw": (sql_route.keep_latest_raw, sql_route.KEEP_LATEST_RAW_SQL),
+    "sql_route_refresh": (sql_route.sql_route_refresh, sql_route.SQL_ROUTE_REFRESH_SQL),
+    "silver_route_diff": (sql_route.silver_route_diff, sql_route.SILVER_ROUTE_DIFF_SQL),
+    "silver_upsert": (upserts.silver_upsert, upserts.SILVER_UPSERT_SQL),
+    "incremental_refresh": (upserts.incremental_refresh, upserts.INCREMENTAL_REFRESH_SQL),
+    "silver_incremental": (upserts.silver_incremental, upserts.SILVER_INCREMENTAL_SQL),
+    "gold_partition_refresh": (upserts.gold_partition_refresh, upserts.GOLD_PARTITION_REFRESH_SQL),
+    "upsert_conflict_check": (upserts.upsert_conflict_check, upserts.UPSERT_CONFLICT_CHECK_SQL),
+    "snapshot_compare": (upserts.snapshot_compare, upserts.SNAPSHOT_COMPARE_SQL),
+    "silver_history": (upserts.silver_history, upserts.SILVER_HISTORY_SQL),
+    "tie_conflicts": (upserts.tie_conflicts, upserts.TIE_CONFLICTS_SQL),
+    "redelivery_changes": (upserts.redelivery_changes, upserts.REDELIVERY_CHANGES_SQL),
+    "gold_restatement": (upserts.gold_restatement, upserts.GOLD_RESTATEMENT_SQL),
+    "landing_volume_by_source": (monitoring.landing_volume_by_source, monitoring.LANDING_VOLUME_BY_SOURCE_SQL),
+    "landing_reconcile": (monitoring.landing_reconcile, monitoring.LANDING_RECONCILE_SQL),
+    "source_scorecard": (monitoring.source_scorecard, monitoring.SOURCE_SCORECARD_SQL),
+    "region_spellings": (monitoring.region_spellings, monitoring.REGION_SPELLINGS_SQL),
+    "feed_arrival_gaps": (monitoring.feed_arrival_gaps, monitoring.FEED_ARRIVAL_GAPS_SQL),
+    "bronze_duplicate_profile": (monitoring.bronze_duplicate_profile, monitoring.BRONZE_DUPLICATE_PROFILE_SQL),
+    "late_arrivals": (monitoring.late_arrivals, monitoring.LATE_ARRIVALS_SQL),
+    "channel_mix": (monitoring.channel_mix, monitoring.CHANNEL_MIX_SQL),
+    "manifest_quarantine": (monitoring.manifest_quarantine, monitoring.MANIFEST_QUARANTINE_SQL),
+    "quality_expectations": (monitoring.quality_expectations, monitoring.QUALITY_EXPECTATIONS_SQL),
+    "refund_report": (business.refund_report, business.REFUND_REPORT_SQL),
+    "region_month_top": (business.region_month_top, business.REGION_MONTH_TOP_SQL),
+    "region_running_totals": (business.region_running_totals, business.REGION_RUNNING_TOTALS_SQL),
+    "unknown_regions": (business.unknown_regions, business.UNKNOWN_REGIONS_SQL),
+    "silver_enrich": (business.silver_enrich, business.SILVER_ENRICH_SQL),
+    "payload_layout_profile": (app_feed.payload_layout_profile, app_feed.PAYLOAD_LAYOUT_PROFILE_SQL),
 }
 
 ORDERED = {"gold_sorted", "silver_preview"}
