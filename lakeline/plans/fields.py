@@ -23,7 +23,7 @@ from lakeline.operators.typing import (
     require,
     typed_projection as to_typed,
 )
-from lakeline.plans.medallion import raw_deliveries, silver_rebuild
+from lakeline.plans.medallion import SILVER_REBUILD_SQL, raw_deliveries, silver_rebuild
 
 
 def _distinct_mapping(raw: DataFrame, column: str, fn, raw_name: str, out: str) -> DataFrame:
@@ -126,3 +126,8 @@ SELECT * FROM (
   FROM raw_deliveries r)
 WHERE reject_reason IS NOT NULL
 """
+
+DAY_OF_WEEK_SQL = f"""
+SELECT event_date, CAST(isodow(event_date) - 1 AS INTEGER) AS dow
+FROM (SELECT DISTINCT event_date FROM ({SILVER_REBUILD_SQL}))
+"""

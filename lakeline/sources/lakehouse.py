@@ -99,6 +99,18 @@ class Lakehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
+    def location(self, layer: str, table: str) -> str:
+        """The folder the table currently points at."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def snapshot(self, layer: str, table: str) -> DataFrame:
+        """The table's current version, pinned: later replaces do not change it."""
+        return self.spark.read.schema(self.read(layer, table).schema).parquet(self.location(layer, table))
+
+    def checkpoint_folder(self, name: str) -> str:
+        return f"{self.root}/{self.namespace}/_checkpoints/{_check_name(name)}"
+
     # ----------------------------------------------------------------- writes
     def append(self, df: DataFrame, layer: str, table: str, evolve: bool = False) -> str:
         """Append rows, creating the layer and the table on first write.
@@ -139,6 +151,8 @@ class Lakehouse:
         self.ensure_layer(layer)
         name = self.name(layer, table)
         path = f"{self.folder(layer, table)}/{_version_tag()}"
+        if partition_by:
+            df = df.repartition(self._writers(), *partition_by)
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -173,9 +187,24 @@ class Lakehouse:
             f"CREATE TABLE {name} ({columns}) USING parquet{parts} "
             f"LOCATION {_sql_literal(path)}"
         )
-        if partition_by:
+        if partition_by and len(partition_by) == 1:
+            column = partition_by[0]
+            values = self._partition_values(path, column)
+            if values:
+                adds = " ".join(
+                    f"PARTITION (`{column}` = {_sql_literal(v)}) "
+                    f"LOCATION {_sql_literal(path + '/' + folder)}"
+                    for v, folder in values.items()
+                )
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
+        elif partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
+    def _writers(self, partitions: int | None = None) -> int:
+        """Tasks for a partitioned write: each value goes to one task, values spread wide."""
+        n = 2 * self.spark.sparkContext.defaultParallelism
+        return max(1, min(n, partitions)) if partitions else n
+
     def refresh_partitions(
         self,
         df: DataFrame,
@@ -196,24 +225,34 @@ class Lakehouse:
         if not changed:
             return name
         path = f"{self.folder(layer, table)}/{_version_tag()}"
-        df.write.format("parquet").partitionBy(partition_column).save(path)
-        written = {
-            r[0] for r in self.spark.read.parquet(path).select(partition_column).distinct().collect()
-        }
+        # One task per partition value writes that partition's file, instead of
+        # every task writing a small file into every partition.
+        (df.repartition(self._writers(len(changed)), partition_column).write.format("parquet")
+           .partitionBy(partition_column).save(path))
+        written = self._partition_values(path, partition_column)
         specs = ", ".join(
             f"PARTITION (`{partition_column}` = {_sql_literal(v)})" for v in changed
         )
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
         adds = " ".join(
             f"PARTITION (`{partition_column}` = {_sql_literal(v)}) "
-            f"LOCATION {_sql_literal(f'{path}/{partition_column}={v}')}"
-            for v in changed if v in written
+            f"LOCATION {_sql_literal(path + '/' + written[str(v)])}"
+            for v in changed if str(v) in written
         )
         if adds:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
         self.spark.catalog.refreshTable(name)
         return name
 
+    def _partition_values(self, path: str, column: str) -> dict[str, str]:
+        """Value -> folder name of the ``column=value`` folders under ``path`` (one listing)."""
+        sc = self.spark.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        prefix = f"{column}="
+        names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+        return {_unescape(n[len(prefix):]): n for n in names if n.startswith(prefix)}
+
     def publish_view(self, layer: str, view: str, query: str) -> str:
         """Create or replace a view, which reads its tables' current content."""
         self.ensure_layer(layer)
@@ -222,6 +261,13 @@ class Lakehouse:
         return name
 
 
+def _unescape(text: str) -> str:
+    """Undo the %XX escaping Spark applies to partition folder names."""
+    from urllib.parse import unquote
+
+    return unquote(text)
+
+
 def align_to_schema(df: DataFrame, target: T.StructType, evolve: bool = False) -> DataFrame:
     """Project ``df`` onto ``target``'s columns by case-insensitive name.
 

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v else "nan"
     if isinstance(v, dt.datetime):
