@@ -35,9 +35,15 @@ def parse_long(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text to a date when it is exactly ``yyyy-MM-dd`` naming a real day, else null."""
+    """Text to a date when it is exactly ``fmt`` naming a real day, else null.
+
+    For the default ``yyyy-MM-dd`` the shape is checked by a regular expression
+    and the calendar by a plain cast, which is cheaper than a pattern parser.
+    """
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, fmt))
+    if fmt == "yyyy-MM-dd":
+        return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
+    return F.try_to_date(c, fmt)
 
 
 def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, fan_out: bool = False) -> DataFrame:
     """Read the whole input table ``name`` from ``folder``.
 
     Column selection and filters applied later are pushed into the Parquet scan
     by the optimizer, so callers never need to pre-project.
+
+    A table stored as a few large row groups scans in a few tasks.  With
+    ``fan_out`` such a scan (fewer splits than the session's default
+    parallelism) is spread round-robin over that many tasks, at the price of
+    one extra shuffle of the raw rows; it pays off only when the per-row work
+    after the scan is much heavier than the shuffle.  A large table, which
+    splits into many more tasks than cores, is always read as is.
     """
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if fan_out:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
