@@ -158,7 +158,12 @@ def maintain_silver(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[start : start + batches_per_commit]
-        batch = raw.where(utc_date("_ingested_at").isin(chunk))
+        # The instant range is pushed into the scan (row groups outside it are
+        # skipped); the day test then keeps exactly the chunk's days.
+        lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
+        hi = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        in_range = (F.col("_ingested_at") >= F.lit(lo)) & (F.col("_ingested_at") < F.lit(hi))
+        batch = raw.where(in_range & utc_date("_ingested_at").isin(chunk))
         upsert_silver(lake, batch)
         record = lake.spark.createDataFrame(
             [(d, dt.datetime.now(dt.timezone.utc)) for d in chunk],
