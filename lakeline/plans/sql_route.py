@@ -33,11 +33,39 @@ from lakeline.sources import Lakehouse
 
 RAW_TIEBREAK = ("event_date", "amount_str", "region_code", "_source")
 
+# The SQL route as Spark SQL: filter raw text, rank per raw key (a subquery in
+# place of QUALIFY), then type the survivors.  The typing expressions are the
+# ones lakeline.functions builds, written out for SQL users.  Braces are
+# avoided in the text because named DataFrames are filled in with str.format.
+RANKED_RAW_SPARK_SQL = r"""
+SELECT event_id AS event_id_raw,
+       try_cast(regexp_extract(event_id, R'^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$', 1) AS BIGINT) AS event_id,
+       CASE WHEN event_date RLIKE R'^[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]$' THEN try_cast(event_date AS DATE) END AS event_date,
+       try_cast(regexp_extract(amount_str, R'^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$', 1)
+                AS DECIMAL(18,2)) AS amount,
+       trim(upper(region_code)) AS region_code,
+       _ingested_at,
+       _source
+FROM (
+  SELECT *, ROW_NUMBER() OVER (
+           PARTITION BY event_id
+           ORDER BY _ingested_at DESC NULLS LAST, event_date DESC NULLS LAST, amount_str DESC NULLS LAST,
+                    region_code DESC NULLS LAST, _source DESC NULLS LAST) AS _rank
+  FROM {bronze}
+  WHERE event_id IS NOT NULL AND event_date IS NOT NULL)
+WHERE _rank = 1
+"""
+
+GOLD_SPARK_SQL = """
+SELECT event_date, region_code, COUNT(*) AS event_count, SUM(amount) AS total_amount, AVG(amount) AS avg_amount
+FROM {silver}
+GROUP BY event_date, region_code
+"""
+
 
 def latest_raw(raw: DataFrame) -> DataFrame:
     """Latest delivery per exact raw key text among rows with key and date text."""
-    ranked = keep_latest(require(raw), keys=("event_id",), tiebreak=RAW_TIEBREAK)
-    return ranked.select(F.col("event_id").alias("event_id_raw"), *typed_columns(), "_ingested_at", "_source")
+    return raw.sparkSession.sql(RANKED_RAW_SPARK_SQL, bronze=raw)
 
 
 def merge_built_silver(lake: Lakehouse, raw: DataFrame) -> str:
@@ -65,7 +93,7 @@ def sql_route_refresh(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lakehouse.fresh(spark)
     merge_built_silver(lake, raw_deliveries(spark, folder))
     lake.ensure_layer("gold", LAYER_COMMENTS["gold"])
-    lake.replace(daily_metrics(lake.read("silver", SILVER_TABLE)), "gold", GOLD_TABLE)
+    lake.replace_as("gold", GOLD_TABLE, GOLD_SPARK_SQL, silver=lake.read("silver", SILVER_TABLE))
     return lake.read("gold", GOLD_TABLE)
 
 

@@ -173,6 +173,13 @@ class Lakehouse:
         self.spark.catalog.refreshTable(name)
         return name
 
+    def replace_as(self, layer: str, table: str, sql: str, **frames: DataFrame) -> str:
+        """Create or replace a table from a SQL query.
+
+        ``frames`` are DataFrames the query names as ``{name}``.
+        """
+        return self.replace(self.spark.sql(sql, **frames), layer, table)
+
     def reset(self, layer: str, table: str, schema: T.StructType) -> str:
         """Leave the table existing, empty, with exactly ``schema``."""
         empty = self.spark.createDataFrame([], schema)
