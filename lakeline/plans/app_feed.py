@@ -109,3 +109,26 @@ PAYLOAD_LAYOUT_PROFILE_SQL = f"""
 SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, {LAYOUT_SQL} AS layout, count(*) AS records
 FROM json_landing GROUP BY ALL
 """
+
+_NESTED = """json_landing WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_exists(body, '$.id')"""
+APP_CURRENCY_CHECK_SQL = f"""
+WITH n AS (SELECT trim(upper(json_extract_string(body, '$.region')), ' ') AS region_code,
+                  json_extract_string(body, '$.amount.currency') AS currency FROM {_NESTED}),
+     c AS (SELECT region_code, currency, count(*) AS lines FROM n GROUP BY ALL)
+SELECT c.region_code, c.currency, c.lines, r.currency AS expected_currency,
+       CASE WHEN r.currency IS NULL THEN 'unknown_region'
+            WHEN c.currency IS NOT DISTINCT FROM r.currency THEN 'ok' ELSE 'mismatch' END AS status
+FROM c LEFT JOIN region_codes r ON c.region_code = r.region_code
+"""
+APP_TAG_COUNTS_SQL = f"""
+SELECT tag, count(*) AS occurrences, count(DISTINCT event_id) AS events FROM (
+  SELECT json_extract_string(body, '$.id') AS event_id, unnest(json_extract_string(body, '$.tags[*]')) AS tag
+  FROM {_NESTED}) GROUP BY tag
+"""
+APP_HOURLY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, count(*) AS lines, count(DISTINCT event_id) AS events,
+       count(*) FILTER (WHERE received_at > date_trunc('hour', ts) + INTERVAL 2 HOUR) AS late_lines
+FROM (SELECT json_extract_string(body, '$.id') AS event_id,
+             try_cast(json_extract_string(body, '$.ts') AS TIMESTAMPTZ) AS ts, received_at FROM {_NESTED})
+WHERE ts IS NOT NULL GROUP BY 1
+"""

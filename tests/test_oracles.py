@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeline.plans import app_feed, business, fields, medallion, monitoring, sql_route, upserts
+from lakeline.plans import app_feed, audits, business, fields, medallion, monitoring, sql_route, upserts
 from tests.oracle import assert_same
 
 CASES = {
@@ -54,6 +54,12 @@ CASES = {
     "unknown_regions": (business.unknown_regions, business.UNKNOWN_REGIONS_SQL),
     "silver_enrich": (business.silver_enrich, business.SILVER_ENRICH_SQL),
     "payload_layout_profile": (app_feed.payload_layout_profile, app_feed.PAYLOAD_LAYOUT_PROFILE_SQL),
+    "app_currency_check": (app_feed.app_currency_check, app_feed.APP_CURRENCY_CHECK_SQL),
+    "app_tag_counts": (app_feed.app_tag_counts, app_feed.APP_TAG_COUNTS_SQL),
+    "app_hourly_counts": (app_feed.app_hourly_counts, app_feed.APP_HOURLY_COUNTS_SQL),
+    "gold_weekly_region_metrics": (audits.gold_weekly_region_metrics, audits.GOLD_WEEKLY_REGION_METRICS_SQL),
+    "silver_region_moves": (audits.silver_region_moves, audits.SILVER_REGION_MOVES_SQL),
+    "landing_checksum_duplicates": (audits.landing_checksum_duplicates, audits.LANDING_CHECKSUM_DUPLICATES_SQL),
 }
 
 ORDERED = {"gold_sorted", "silver_preview"}
