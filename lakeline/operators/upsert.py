@@ -11,8 +11,8 @@ UPDATE SET * WHEN NOT MATCHED THEN INSERT *``:
   null key stay and source rows with a null key are inserted;
 * two source rows updating one target row make the job fail.
 
-It is planned as one shuffle on the key: target and source are unioned and one
-window per key decides which rows survive.  The conflict check is an expression
+It is planned as one shuffle on the key: target and source are unioned and
+windows per key decide which rows survive.  The conflict check is an expression
 evaluated in the same pass, so a failing merge fails before anything is written.
 """
 
@@ -36,44 +36,51 @@ def upsert_newer(
     keys: Sequence[str] = ("event_id",),
     version: str = VERSION,
 ) -> DataFrame:
-    """The target's rows after merging ``source`` into it (see module docstring)."""
+    """The target's rows after merging ``source`` into it (see module docstring).
+
+    Each target row is judged on its own version, as a MERGE does: within a
+    key, rows are ordered by version and a range frame counts the source rows
+    strictly newer than each target row.  One such row replaces it; two fail
+    the job; none leaves it.  A key without target rows takes every source row.
+    """
     columns = target.columns
     source = source.select(*columns)
     keyed = _null_key_filter(keys, present=True)
     rows = _flag(target.where(keyed), 0).unionByName(_flag(source.where(keyed), 1))
-    w = Window.partitionBy(*keys)
-    target_version = F.max(F.when(F.col("_side") == 0, F.col(version))).over(w)
-    target_present = F.max(F.when(F.col("_side") == 0, F.lit(1)).otherwise(0)).over(w) == 1
-    is_update = (
-        (F.col("_side") == 1)
-        & target_present
-        & F.col(version).isNotNull()
-        & (F.col(version) > F.col("_target_version"))
+    is_source = (F.col("_side") == 1) & F.col(version).isNotNull()
+    by_key = Window.partitionBy(*keys)
+    newer = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col("_v").desc_nulls_last())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
+    row = F.struct(*[F.col(c) for c in columns])
     marked = (
-        rows.withColumn("_target_version", target_version)
-        .withColumn("_target_present", target_present)
-        .withColumn("_is_update", is_update)
-        .withColumn("_updates", F.sum(F.col("_is_update").cast("int")).over(w))
-    )
-    keep = (
-        ((F.col("_side") == 0) & (F.col("_updates") == 0))
-        | ((F.col("_side") == 1) & (F.col("_is_update") | ~F.col("_target_present")))
+        rows.withColumn("_v", F.unix_micros(F.col(version)))
+        .withColumn("_src", is_source.cast("int"))
+        .withColumn("_target_present", F.max(1 - F.col("_side")).over(by_key) == 1)
+        .withColumn("_newer", F.coalesce(F.sum("_src").over(newer), F.lit(0)))
+        .withColumn("_update", F.first(F.when(is_source, row), ignorenulls=True).over(newer))
     )
+    target_side = marked.where(F.col("_side") == 0)
+    newer_count = F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_newer"))
     checked = F.when(
-        F.col("_updates") > 1,
+        newer_count > 1,
         F.raise_error(
             F.concat(
                 F.lit("merge conflict: several source rows update the target row with key "),
                 F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]),
             )
         ),
-    ).otherwise(F.lit(True))
-    merged = marked.where(keep & checked).select(*columns)
+    ).otherwise(newer_count)
+    kept = target_side.withColumn("_n", checked).select(
+        F.when(F.col("_n") == 1, F.col("_update")).otherwise(row).alias("_row")
+    ).select("_row.*")
+    inserted = marked.where((F.col("_side") == 1) & ~F.col("_target_present")).select(*columns)
     unkeyed = target.where(_null_key_filter(keys, present=False)).unionByName(
         source.where(_null_key_filter(keys, present=False))
     )
-    return merged.unionByName(unkeyed)
+    return kept.unionByName(inserted).unionByName(unkeyed)
 
 
 def _null_key_filter(keys: Sequence[str], present: bool):

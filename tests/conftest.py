@@ -37,4 +37,5 @@ def small():
 
 @pytest.fixture(scope="session")
 def medium():
-    return os.path.join(data_root(), "sf0.01")
+    """The scale the reference SQL comparisons run at (ORACLE_SCALE, default sf0.01)."""
+    return os.path.join(data_root(), os.environ.get("ORACLE_SCALE", "sf0.01"))

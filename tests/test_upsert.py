@@ -66,3 +66,10 @@ def test_merge_latest_equals_rebuild_in_any_grouping(spark):
     assert _result(current) == rebuilt
     again = merge_latest(current, all_rows.where(F.col("event_id") < 3))
     assert _result(again) == rebuilt
+
+
+def test_repeated_target_keys_are_judged_row_by_row(spark):
+    target = silver_rows(spark, [row(1, "10", t1), row(1, "30", t3), row(2, "20", None), row(2, "21", t1)])
+    source = silver_rows(spark, [row(1, "20", t2), row(2, "22", t2)])
+    assert _result(upsert_newer(target, source)) == sorted(
+        [(1, "20.00", t2), (1, "30.00", t3), (2, "20.00", None), (2, "22.00", t2)], key=str)
