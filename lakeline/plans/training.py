@@ -102,11 +102,15 @@ def r2_by_split(spark: SparkSession, folder: str) -> DataFrame:
     )
     train = rows.where(F.col("split") == "train")
     by_region = train.groupBy("region_code").agg(F.avg(LABEL).alias("_region_mean"))
-    overall = train.agg(F.avg(LABEL).alias("_overall_mean"))
+    # A global aggregate is exactly one row, so broadcasting it is size-safe;
+    # joining on a constant keeps it an equi-join rather than a product.
+    overall = train.agg(F.avg(LABEL).alias("_overall_mean")).withColumn("_one", F.lit(1))
     scored = (
         rows.join(by_region, "region_code", "left")
-        .crossJoin(overall)
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(overall), "_one")
         .withColumn("prediction", F.coalesce("_region_mean", "_overall_mean"))
+        .drop("_one")
     )
     return r2(scored)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeline.plans import app_feed, audits, business, fields, medallion, monitoring, sql_route, upserts
+from lakeline.plans import app_feed, audits, business, fields, medallion, monitoring, sql_route, training, upserts
 from tests.oracle import assert_same
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "gold_weekly_region_metrics": (audits.gold_weekly_region_metrics, audits.GOLD_WEEKLY_REGION_METRICS_SQL),
     "silver_region_moves": (audits.silver_region_moves, audits.SILVER_REGION_MOVES_SQL),
     "landing_checksum_duplicates": (audits.landing_checksum_duplicates, audits.LANDING_CHECKSUM_DUPLICATES_SQL),
+    "complete_rows": (training.complete_rows, training.COMPLETE_ROWS_SQL),
+    "category_codes": (training.category_codes, training.CATEGORY_CODES_SQL),
+    "feature_matrix": (training.feature_matrix, training.FEATURE_MATRIX_SQL),
+    "r2_by_split": (training.r2_by_split, training.R2_BY_SPLIT_SQL),
 }
 
 ORDERED = {"gold_sorted", "silver_preview"}
