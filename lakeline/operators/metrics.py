@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeline.sources.lakehouse import ensure_checkpoint_dir
+
 GOLD_KEYS = ("event_date", "region_code")
 GOLD_SCHEMA = T.StructType(
     [
@@ -53,6 +55,7 @@ def number_sorted(ordered: DataFrame, name: str) -> DataFrame:
     the partition count) gives every partition its offset, which is broadcast
     back.  No step gathers the rows themselves into one task.
     """
+    ensure_checkpoint_dir(ordered.sparkSession)
     fixed = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     fixed = fixed.withColumn("_pid", F.shiftright("_mid", 33))
     counts = fixed.groupBy("_pid").agg(

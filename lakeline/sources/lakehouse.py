@@ -43,6 +43,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has none.
+
+    ``spark.checkpoint.dir`` set after the context started is only a session
+    setting; the context's own checkpoint folder is then taken from it.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_root(spark) + "/_rdd_checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"invalid name {name!r}: use letters, digits and underscores")
