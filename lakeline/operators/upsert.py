@@ -11,9 +11,10 @@ UPDATE SET * WHEN NOT MATCHED THEN INSERT *``:
   null key stay and source rows with a null key are inserted;
 * two source rows updating one target row make the job fail.
 
-It is planned as one shuffle on the key: target and source are unioned and
-windows per key decide which rows survive.  The conflict check is an expression
-evaluated in the same pass, so a failing merge fails before anything is written.
+Target rows and the source, reduced to counted versions per key, meet in one
+window per key that decides which target rows are replaced; new keys are
+inserted by an anti join.  The conflict check is an expression evaluated in the
+same pass, so a failing merge fails before anything is written.
 """
 
 from __future__ import annotations
@@ -38,31 +39,55 @@ def upsert_newer(
 ) -> DataFrame:
     """The target's rows after merging ``source`` into it (see module docstring).
 
-    Each target row is judged on its own version, as a MERGE does: within a
-    key, rows are ordered by version and a range frame counts the source rows
-    strictly newer than each target row.  One such row replaces it; two fail
-    the job; none leaves it.  A key without target rows takes every source row.
+    Each target row is judged on its own version, as a MERGE does.  The source
+    is first reduced to one counted row per (key, version), a grouping Spark
+    pre-aggregates on every map task, so a key or a group of copies holding a
+    large share of the batch moves as a handful of rows.  Within a key, those
+    version rows and the target rows are ordered by version, and a range frame
+    counts the source rows strictly newer than each target row: one replaces
+    it, two or more fail the job, none leaves it.  Source rows of keys without
+    target rows are inserted, every copy, by an anti join on the key, which
+    adaptive execution splits when one key is skewed.
     """
     columns = target.columns
     source = source.select(*columns)
     keyed = _null_key_filter(keys, present=True)
-    rows = _flag(target.where(keyed), 0).unionByName(_flag(source.where(keyed), 1))
-    is_source = (F.col("_side") == 1) & F.col(version).isNotNull()
-    by_key = Window.partitionBy(*keys)
+    row = F.struct(*[F.col(c) for c in columns])
+    key_cols = [F.col(k) for k in keys]
+    targets = target.where(keyed).select(
+        *key_cols,
+        F.unix_micros(F.col(version)).alias("_v"),
+        F.lit(0).alias("_side"),
+        F.lit(0).cast("bigint").alias("_c"),
+        row.alias("_r"),
+    )
+    versions = (
+        source.where(keyed & F.col(version).isNotNull())
+        .groupBy(*keys, version)
+        .agg(F.count(F.lit(1)).alias("_c"), F.any_value(row).alias("_r"))
+        .select(
+            *key_cols,
+            F.unix_micros(F.col(version)).alias("_v"),
+            F.lit(1).alias("_side"),
+            "_c",
+            "_r",
+        )
+    )
     newer = (
         Window.partitionBy(*keys)
         .orderBy(F.col("_v").desc_nulls_last())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    row = F.struct(*[F.col(c) for c in columns])
-    marked = (
-        rows.withColumn("_v", F.unix_micros(F.col(version)))
-        .withColumn("_src", is_source.cast("int"))
-        .withColumn("_target_present", F.max(1 - F.col("_side")).over(by_key) == 1)
-        .withColumn("_newer", F.coalesce(F.sum("_src").over(newer), F.lit(0)))
-        .withColumn("_update", F.first(F.when(is_source, row), ignorenulls=True).over(newer))
+    marked = targets.unionByName(versions).select(
+        *keys,
+        "_v",
+        "_side",
+        "_r",
+        F.coalesce(F.sum("_c").over(newer), F.lit(0)).alias("_newer"),
+        F.first(F.when(F.col("_side") == 1, F.col("_r")), ignorenulls=True)
+        .over(newer)
+        .alias("_update"),
     )
-    target_side = marked.where(F.col("_side") == 0)
     newer_count = F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_newer"))
     checked = F.when(
         newer_count > 1,
@@ -73,10 +98,14 @@ def upsert_newer(
             )
         ),
     ).otherwise(newer_count)
-    kept = target_side.withColumn("_n", checked).select(
-        F.when(F.col("_n") == 1, F.col("_update")).otherwise(row).alias("_row")
-    ).select("_row.*")
-    inserted = marked.where((F.col("_side") == 1) & ~F.col("_target_present")).select(*columns)
+    kept = (
+        marked.where(F.col("_side") == 0)
+        .withColumn("_n", checked)
+        .select(F.when(F.col("_n") == 1, F.col("_update")).otherwise(F.col("_r")).alias("_row"))
+        .select("_row.*")
+    )
+    target_keys = target.where(keyed).select(*keys).distinct()
+    inserted = source.where(keyed).join(target_keys, list(keys), "left_anti").select(*columns)
     unkeyed = target.where(_null_key_filter(keys, present=False)).unionByName(
         source.where(_null_key_filter(keys, present=False))
     )

@@ -212,17 +212,26 @@ def silver_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------- conflict reports
 def tie_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys whose latest deliveries share one instant yet disagree."""
+    """Keys whose latest deliveries share one instant yet disagree.
+
+    Aggregations only, each pre-aggregated on the map side: exact copies of a
+    (key, instant, payload) collapse to one counted row, each (key, instant)
+    is summarised, and each key keeps the summary of its greatest instant.  A
+    key delivered a great many times never meets in one task as raw rows.
+    """
     typed = require(typed_projection(raw_deliveries(spark, folder)))
-    latest = F.max("_ingested_at").over(Window.partitionBy("event_id"))
-    top = typed.withColumn("_latest", latest).where(F.col("_ingested_at") == F.col("_latest"))
-    return (
-        top.groupBy("event_id")
-        .agg(
-            F.count(F.lit(1)).alias("tied_rows"),
-            F.count_distinct(F.struct(*TIEBREAK)).alias("variants"),
-        )
-        .where(F.col("variants") >= 2)
+    per_instant = (
+        typed.where(F.col("_ingested_at").isNotNull())
+        .groupBy("event_id", "_ingested_at", *TIEBREAK)
+        .count()
+        .groupBy("event_id", "_ingested_at")
+        .agg(F.sum("count").alias("tied_rows"), F.count(F.lit(1)).alias("variants"))
+    )
+    latest = per_instant.groupBy("event_id").agg(
+        F.max_by(F.struct("tied_rows", "variants"), "_ingested_at").alias("_top")
+    )
+    return latest.select("event_id", "_top.tied_rows", "_top.variants").where(
+        F.col("variants") >= 2
     )
 
 

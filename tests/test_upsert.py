@@ -73,3 +73,46 @@ def test_repeated_target_keys_are_judged_row_by_row(spark):
     source = silver_rows(spark, [row(1, "20", t2), row(2, "22", t2)])
     assert _result(upsert_newer(target, source)) == sorted(
         [(1, "20.00", t2), (1, "30.00", t3), (2, "20.00", None), (2, "22.00", t2)], key=str)
+
+
+def _merge_by_hand(target, source):
+    """MERGE semantics spelled out row by row, for comparison."""
+    out = []
+    for t in target:
+        if t[0] is None:
+            out.append(t)
+            continue
+        newer = [s for s in source
+                 if s[0] == t[0] and t[4] is not None and s[4] is not None and s[4] > t[4]]
+        if len(newer) > 1:
+            return None
+        out.append(newer[0] if newer else t)
+    target_keys = {t[0] for t in target if t[0] is not None}
+    out += [s for s in source if s[0] is None or s[0] not in target_keys]
+    return out
+
+
+def test_upsert_matches_row_by_row_merge_with_a_hot_key(spark):
+    import random
+
+    rng = random.Random(7)
+    times = [None, t1, t2, t3]
+    checked = 0
+    for _ in range(6):
+        target = [row(rng.choice([None, 1, 2, 3, 4]), str(rng.randint(0, 9)), rng.choice(times))
+                  for _ in range(6)]
+        source = [row(rng.choice([None, 2, 3, 5, 6]), str(rng.randint(0, 9)), rng.choice(times))
+                  for _ in range(8)]
+        # Key 7 is new and arrives as a large group of copies plus distinct rows.
+        source += [row(7, "5", t2)] * 40 + [row(7, str(k), t3) for k in range(10)]
+        want = _merge_by_hand(target, source)
+        merged = upsert_newer(silver_rows(spark, target), silver_rows(spark, source))
+        if want is None:
+            with pytest.raises(Exception, match="merge conflict"):
+                merged.collect()
+            continue
+        expected = sorted(((r[0], str(Decimal(r[2]).quantize(Decimal("0.01"))), r[4]) for r in want),
+                          key=str)
+        assert _result(merged) == expected
+        checked += 1
+    assert checked > 0
