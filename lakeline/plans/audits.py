@@ -64,6 +64,35 @@ def landing_checksum_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_freshness(spark: SparkSession, folder: str, stale_hours: float = 24.0) -> DataFrame:
+    """Per feed, its latest delivered instant and how many hours it lags the newest feed.
+
+    The reference instant is the newest landing instant of any feed, so the
+    report flags feeds that fell silent while others kept delivering.  Both
+    maxima are map-side partial aggregates; the overall one is a single row,
+    joined by broadcast.  A feed whose rows all lack an instant gets nulls.
+    """
+    rows = raw_deliveries(spark, folder).select("_source", "_ingested_at")
+    per_feed = rows.groupBy("_source").agg(
+        F.max("_ingested_at").alias("last_landed_at"), F.count(F.lit(1)).alias("rows")
+    )
+    newest = rows.agg(F.max("_ingested_at").alias("_newest")).withColumn("_one", F.lit(1))
+    behind = (F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("last_landed_at"))) / F.lit(
+        3_600_000_000
+    )
+    return (
+        per_feed.withColumn("_one", F.lit(1))
+        .join(F.broadcast(newest), "_one")
+        .select(
+            "_source",
+            "last_landed_at",
+            "rows",
+            behind.cast("double").alias("hours_behind"),
+            (behind > F.lit(stale_hours)).alias("stale"),
+        )
+    )
+
+
 GOLD_WEEKLY_REGION_METRICS_SQL = f"""
 SELECT CAST(event_date - CAST(isodow(event_date) - 1 AS INTEGER) AS DATE) AS week_start, region_code,
        count(*) AS event_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
@@ -92,3 +121,12 @@ WITH f AS (SELECT DISTINCT file_name, checksum, _source, landed_at, declared_row
      s AS (SELECT checksum, count(*) AS copies FROM f GROUP BY checksum HAVING count(*) >= 2)
 SELECT f.checksum, f.file_name, f._source, f.landed_at, f.declared_rows, s.copies FROM f JOIN s ON f.checksum = s.checksum
 """
+FEED_FRESHNESS_SQL = """
+WITH f AS (SELECT _source, max(_ingested_at) AS last_landed_at, count(*) AS rows
+           FROM raw_deliveries GROUP BY _source),
+     a AS (SELECT max(_ingested_at) AS newest FROM raw_deliveries)
+SELECT f._source, f.last_landed_at, f.rows,
+       (epoch_us(a.newest) - epoch_us(f.last_landed_at)) / 3600000000.0 AS hours_behind,
+       (epoch_us(a.newest) - epoch_us(f.last_landed_at)) / 3600000000.0 > 24 AS stale
+FROM f CROSS JOIN a
+"""

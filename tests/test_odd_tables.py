@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lakeline.plans import business, fields, medallion, monitoring, sql_route, upserts
+from lakeline.plans import audits, business, fields, medallion, monitoring, sql_route, upserts
 from lakeline.operators.typing import SILVER_COLUMNS
 
 
@@ -125,3 +125,23 @@ def test_amount_p99_within_rank_bound(spark, odd, silver):
         assert r["events"] == len(amounts)
         assert r["over_p99"] == sum(1 for a in amounts if a > r["p99_amount"])
         assert _exact_rank_ok(amounts, r["p99_amount"], 0.99, 0.01)
+
+
+def test_feed_freshness_by_hand(spark, odd):
+    raw = medallion.raw_deliveries(spark, odd).select("_source", "_ingested_at").collect()
+    last, rows = {}, {}
+    for r in raw:
+        rows[r["_source"]] = rows.get(r["_source"], 0) + 1
+        if r["_ingested_at"] is not None:
+            last[r["_source"]] = max(last.get(r["_source"], r["_ingested_at"]), r["_ingested_at"])
+    newest = max(last.values())
+    got = {r["_source"]: r for r in audits.feed_freshness(spark, odd).collect()}
+    assert set(got) == set(rows)
+    for source, r in got.items():
+        assert r["rows"] == rows[source]
+        assert r["last_landed_at"] == last.get(source)
+        if source in last:
+            hours = (newest - last[source]).total_seconds() / 3600
+            assert math.isclose(r["hours_behind"], hours, abs_tol=1e-9)
+            assert r["stale"] == (hours > 24)
+    assert min(r["hours_behind"] for r in got.values() if r["hours_behind"] is not None) == 0

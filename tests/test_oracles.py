@@ -60,6 +60,7 @@ CASES = {
     "gold_weekly_region_metrics": (audits.gold_weekly_region_metrics, audits.GOLD_WEEKLY_REGION_METRICS_SQL),
     "silver_region_moves": (audits.silver_region_moves, audits.SILVER_REGION_MOVES_SQL),
     "landing_checksum_duplicates": (audits.landing_checksum_duplicates, audits.LANDING_CHECKSUM_DUPLICATES_SQL),
+    "feed_freshness": (audits.feed_freshness, audits.FEED_FRESHNESS_SQL),
     "complete_rows": (training.complete_rows, training.COMPLETE_ROWS_SQL),
     "category_codes": (training.category_codes, training.CATEGORY_CODES_SQL),
     "feature_matrix": (training.feature_matrix, training.FEATURE_MATRIX_SQL),
