@@ -57,8 +57,16 @@ def silver_region_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_checksum_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files whose checksum is shared with another file name."""
-    files = read_input(spark, folder, "landed_files").dropDuplicates(["file_name"])
-    shared = files.groupBy("checksum").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    files = (
+        read_input(spark, folder, "landed_files")
+        .select("checksum", "file_name", "_source", "landed_at", "declared_rows")
+        .distinct()
+    )
+    shared = (
+        files.groupBy("checksum")
+        .agg(F.count_distinct("file_name").alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
     return files.join(shared, "checksum").select(
         "checksum", "file_name", "_source", "landed_at", "declared_rows", "copies"
     )
@@ -118,7 +126,8 @@ WHERE f.event_date IS DISTINCT FROM l.event_date OR f.region_code IS DISTINCT FR
 """
 LANDING_CHECKSUM_DUPLICATES_SQL = """
 WITH f AS (SELECT DISTINCT file_name, checksum, _source, landed_at, declared_rows FROM landed_files),
-     s AS (SELECT checksum, count(*) AS copies FROM f GROUP BY checksum HAVING count(*) >= 2)
+     s AS (SELECT checksum, count(DISTINCT file_name) AS copies FROM f GROUP BY checksum
+           HAVING count(DISTINCT file_name) >= 2)
 SELECT f.checksum, f.file_name, f._source, f.landed_at, f.declared_rows, s.copies FROM f JOIN s ON f.checksum = s.checksum
 """
 FEED_FRESHNESS_SQL = """
