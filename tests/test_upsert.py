@@ -116,3 +116,12 @@ def test_upsert_matches_row_by_row_merge_with_a_hot_key(spark):
         assert _result(merged) == expected
         checked += 1
     assert checked > 0
+
+
+def test_upsert_plan_pre_aggregates_the_source(spark):
+    merged = upsert_newer(silver_rows(spark, TARGET), silver_rows(spark, SOURCE))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # The source reaches the per-key window as partial counts per (key, version),
+    # and new keys are found by an anti join rather than inside the window.
+    assert "partial_count" in plan
+    assert "LeftAnti" in plan
