@@ -76,7 +76,9 @@ def measure(documents: DataFrame) -> DataFrame:
     ).drop("_sorted")
     counts = {"n_repeat_words": F.coalesce(_covered(F.col("_places")), F.lit(0))}
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return step.select("doc_id", "source", *[counts.get(c, F.col(c)).cast("long").alias(c) for c in names])
+    # As a generated row the measures are computed once, even if a later filter uses them.
+    row = F.struct(*[counts.get(c, F.col(c)).cast("long").alias(c) for c in names])
+    return step.select("doc_id", "source", F.inline(F.array(row)))
 
 
 def _host_lines(documents: DataFrame) -> DataFrame:
