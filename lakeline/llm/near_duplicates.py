@@ -5,13 +5,14 @@ Their signatures are compared batch by batch, and a pair is dropped as soon as
 its matches leave the wanted similarity less probable than a chosen miss rate.
 Whole shingle sets decide about the survivors.
 
-No bucket is expanded into all its pairs.  Each member is first compared with
-the bucket's smallest document; afterwards only members that are still in
-different components are compared with each other.
+Large buckets are not expanded into all their pairs.  Their members are compared
+with picked ones, and only members that this leaves in different components are
+compared with each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import comb
 
 import numpy as np
@@ -124,22 +125,60 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, broadcast_r
     return pairs.join(side("b"), "b").join(side("a"), "a").filter(similar("t_a", "t_b")).select("a", "b")
 
 
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different components.
+def _mixed(members: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+    """Members of buckets that hold several components, with a member picked as ``center``.
 
-    The component of the bucket's smallest document is usually most of the
-    bucket, so the others are compared with it and with each other only.
+    Every turn and band picks another, so that a group of copies is compared
+    with several of its members rather than with one odd one.
+    """
+    named = members.withColumn("component", F.col("doc_id"))
+    if components is not None:
+        named = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        named = named.withColumn("component", F.coalesce("component", "doc_id"))
+    pick = F.min_by(F.struct(F.col("doc_id").alias("center"), F.col("component").alias("main")), F.xxhash64("doc_id", F.col("bucket") % 4, F.lit(turn)))
+    picked = named.groupBy("bucket").agg(pick.alias("x"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return kept(named.join(picked.filter("low < high").select("bucket", "x.*"), "bucket"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _apart(mixed: DataFrame) -> DataFrame:
+    """All pairs of one bucket in different components.
+
+    The picked member's component is usually most of the bucket, so the others
+    are joined with it and with each other only.
     """
-    named = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.withColumn("component", F.coalesce("component", "doc_id"))
-    main = named.groupBy("bucket").agg(F.min_by("component", "doc_id").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = kept(named.join(main.filter("low < high").select("bucket", "main"), "bucket"))
     others = mixed.filter("component != main").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    inner = mixed.filter("component = main and doc_id != center").select("bucket", F.col("doc_id").alias("a"))
+    inner = mixed.filter("component = main").select("bucket", F.col("doc_id").alias("a"))
     outer = others.select("bucket", F.col("b").alias("a"), F.col("component_b").alias("component_a"))
     across = others.join(inner, "bucket").select("a", "b")
     among = others.join(outer, "bucket").filter("component_a < component_b").select("a", "b")
-    return across.unionAll(among).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _ordered(across.unionAll(among))
+
+
+def _links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect whatever any links within the buckets connect.
+
+    While buckets would expand into many pairs, their members are compared with
+    a picked one only, and those found alike need no more comparison.  What then
+    is still apart is compared pair by pair, so no link is missed.
+    """
+    links, components, turn = None, None, 0
+    while True:
+        mixed = _mixed(members, components, turn)
+        sizes = mixed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("component") != F.col("main")).alias("apart"))
+        rows, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("apart"))).first()
+        last = not rows or pairs <= 4 * rows
+        wanted = _apart(mixed) if last else _ordered(mixed.filter("component != main").select(F.col("center").alias("a"), F.col("doc_id").alias("b")))
+        found = kept(confirm(wanted))
+        links = found if links is None else links.unionAll(found)
+        if last:
+            return links
+        if found.isEmpty():
+            return links.unionAll(confirm(_apart(mixed)))
+        components, turn = connected_components(links), turn + 1
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6) -> DataFrame:
@@ -163,15 +202,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6)
     width = 4 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", width * i + 1, width)) for i in range(HASHES // ROWS)])
     banded = sets.select("doc_id", F.explode(bands).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("center"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = kept(banded.join(buckets, "bucket"))
-    similarity = percent / 100
-
-    stars = members.filter("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = kept(_confirmed(_promising(stars, sets, similarity, miss), documents, percent))
-    rest = _apart(members, connected_components(links))
-    links = links.unionAll(_confirmed(_promising(rest, sets, similarity, miss), documents, percent))
-    components = connected_components(links)
+    components = connected_components(
+        _links(members, lambda pairs: _confirmed(_promising(pairs, sets, percent / 100, miss), documents, percent))
+    )
 
     joined = groups.join(components, F.col("first") == F.col("node"), "left").select("set_id", F.coalesce("component", "first").alias("component_id"))
     result = described.join(joined, "set_id", "left")
