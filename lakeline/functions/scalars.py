@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # fraction that is truncated toward zero.
 ID_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
 # Event day text: exactly yyyy-MM-dd, nothing around it.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Amount text: optional outer white space, sign, digits, fraction and exponent.
 AMOUNT_PATTERN = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$"
 

@@ -154,8 +154,11 @@ def update_conflicts(
         .groupBy(*keys, version)
         .count()
     )
-    t = target.where(_null_key_filter(keys, present=True) & F.col(version).isNotNull()).select(
-        *keys, F.col(version).alias("_target_version")
+    # A key that the target repeats counts once, at its oldest version.
+    t = (
+        target.where(_null_key_filter(keys, present=True) & F.col(version).isNotNull())
+        .groupBy(*keys)
+        .agg(F.min(version).alias("_target_version"))
     )
     return (
         counted.join(t, list(keys))

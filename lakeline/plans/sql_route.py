@@ -40,7 +40,7 @@ RAW_TIEBREAK = ("event_date", "amount_str", "region_code", "_source")
 RANKED_RAW_SPARK_SQL = r"""
 SELECT event_id AS event_id_raw,
        try_cast(regexp_extract(event_id, R'^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$', 1) AS BIGINT) AS event_id,
-       CASE WHEN event_date RLIKE R'^[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]$' THEN try_cast(event_date AS DATE) END AS event_date,
+       CASE WHEN event_date RLIKE R'^[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]\z' THEN try_cast(event_date AS DATE) END AS event_date,
        try_cast(regexp_extract(amount_str, R'^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*$', 1)
                 AS DECIMAL(18,2)) AS amount,
        trim(upper(region_code)) AS region_code,

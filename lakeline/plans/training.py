@@ -26,7 +26,7 @@ from lakeline.models.training import RUNS_SCHEMA, fit_forest, predict_features,
 from lakeline.plans.medallion import GOLD_DAILY_METRICS_SQL, GOLD_TABLE, raw_deliveries, silver_gold
 from lakeline.sources import Lakehouse
 
-EXPERIMENT = "/Shared/mlops-experiments-dev"
+EXPERIMENT = "region-totals"
 RUN_COLUMNS = ("experiment", "run_name", "run_id", "params", "n_train", "n_test", "train_r2", "test_r2")
 
 

@@ -105,8 +105,11 @@ def upsert_conflict_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_compare(spark: SparkSession, folder: str) -> DataFrame:
-    """Key-by-key comparison of the snapshot with a fresh rebuild."""
-    snap = snapshot(spark, folder).where(F.col("event_id").isNotNull()).alias("s")
+    """Key-by-key comparison of the snapshot with a fresh rebuild.
+
+    Of rows that repeat a snapshot key, the latest is compared.
+    """
+    snap = keep_latest(snapshot(spark, folder).where(F.col("event_id").isNotNull())).alias("s")
     lake = Lakehouse.fresh(spark)
     rebuild_silver(lake, raw_deliveries(spark, folder))
     fresh = lake.read("silver", SILVER_TABLE).alias("r")
@@ -140,19 +143,21 @@ def maintain_silver(
     order.  Pending batches are merged in commits of up to
     ``batches_per_commit`` consecutive days (``1`` merges strictly one day per
     commit).  Every commit writes a new Silver version and then records its
-    days in ``merged_batches``, so a job stopped at any point resumes with the
-    first day not recorded; a day merged twice changes nothing, because the
-    merge only replaces a row with a strictly newer one.  Returns the number
-    of commits made.
+    days and their deliveries in ``merged_batches``, so a job stopped at any
+    point resumes with the first day not recorded.  A day that has grown since
+    is merged again; that changes nothing but for its new rows, because the
+    merge settles ties as a rebuild does.  Returns the number of commits made.
     """
     lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
     if not lake.exists("silver", SILVER_TABLE):
         lake.reset("silver", SILVER_TABLE, SILVER_SCHEMA)
     if not lake.exists("silver", BATCHES_TABLE):
-        lake.reset("silver", BATCHES_TABLE, "landing_date date, merged_at timestamp")
-    days = raw.select(utc_date("_ingested_at").alias("landing_date")).distinct()
-    done = lake.read("silver", BATCHES_TABLE).select("landing_date")
-    pending = sorted(r[0] for r in days.join(done, "landing_date", "left_anti").collect())
+        lake.reset("silver", BATCHES_TABLE, "landing_date date, deliveries bigint, merged_at timestamp")
+    days = raw.groupBy(utc_date("_ingested_at").alias("landing_date")).agg(F.count(F.lit(1)).alias("deliveries"))
+    done = lake.read("silver", BATCHES_TABLE).groupBy("landing_date").agg(F.max("deliveries").alias("merged"))
+    grown = days.join(done, "landing_date", "left").where(F.col("deliveries") > F.coalesce("merged", F.lit(0)))
+    sizes = {r.landing_date: r.deliveries for r in grown.collect()}
+    pending = sorted(sizes)
     commits = 0
     for start in range(0, len(pending), max(1, batches_per_commit)):
         if max_commits is not None and commits >= max_commits:
@@ -164,10 +169,11 @@ def maintain_silver(
         hi = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         in_range = (F.col("_ingested_at") >= F.lit(lo)) & (F.col("_ingested_at") < F.lit(hi))
         batch = raw.where(in_range & utc_date("_ingested_at").isin(chunk))
-        upsert_silver(lake, batch)
+        incoming = validate(batch).select(*SILVER_COLUMNS)
+        lake.replace(merge_latest(lake.snapshot("silver", SILVER_TABLE), incoming), "silver", SILVER_TABLE)
         record = lake.spark.createDataFrame(
-            [(d, dt.datetime.now(dt.timezone.utc)) for d in chunk],
-            "landing_date date, merged_at timestamp",
+            [(d, sizes[d], dt.datetime.now(dt.timezone.utc)) for d in chunk],
+            "landing_date date, deliveries bigint, merged_at timestamp",
         )
         lake.append(record, "silver", BATCHES_TABLE)
         commits += 1
@@ -319,12 +325,13 @@ SILVER_INCREMENTAL_SQL = SILVER_REBUILD_SQL
 GOLD_PARTITION_REFRESH_SQL = daily_metrics_sql(SILVER_REBUILD_SQL)
 UPSERT_CONFLICT_CHECK_SQL = f"""
 SELECT t.event_id, count(*) AS newer_rows
-FROM ({_TYPED_VALID}) s JOIN silver_snapshot t ON s.event_id = t.event_id
+FROM ({_TYPED_VALID}) s JOIN (SELECT event_id, min(_ingested_at) AS _ingested_at FROM silver_snapshot GROUP BY event_id) t
+  ON s.event_id = t.event_id
 WHERE s._ingested_at > t._ingested_at
 GROUP BY t.event_id HAVING count(*) >= 2
 """
 SNAPSHOT_COMPARE_SQL = f"""
-WITH s AS (SELECT * FROM silver_snapshot WHERE event_id IS NOT NULL), r AS ({SILVER_REBUILD_SQL})
+WITH s AS ({keep_latest_sql("SELECT * FROM silver_snapshot WHERE event_id IS NOT NULL")}), r AS ({SILVER_REBUILD_SQL})
 SELECT coalesce(s.event_id, r.event_id) AS event_id,
   CASE WHEN r.event_id IS NULL THEN 'only_snapshot' WHEN s.event_id IS NULL THEN 'only_rebuild'
        WHEN s.event_date IS NOT DISTINCT FROM r.event_date AND s.amount IS NOT DISTINCT FROM r.amount

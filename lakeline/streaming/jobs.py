@@ -85,9 +85,9 @@ def stream_ingest(spark: SparkSession, folder: str, restarts: int = 1) -> DataFr
 
 
 # ------------------------------------------------------- Silver and Gold
-def _landed_bronze(lake: Lakehouse, raw: DataFrame, files: int) -> str:
-    """Land the raw deliveries in Bronze as ``files`` files, whole landed files each."""
-    land(lake, raw.repartition(files, "_file_name"))
+def _landed_bronze(lake: Lakehouse, raw: DataFrame) -> str:
+    """Land the raw deliveries in Bronze, each landed file whole in one Bronze file."""
+    land(lake, raw.repartition("_file_name"))
     return lake.folder("bronze", BRONZE_TABLE) + "/data"
 
 
@@ -124,17 +124,17 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
     )
 
 
-def stream_silver_upsert(spark: SparkSession, folder: str, files: int = 16, restarts: int = 1) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
     lake = Lakehouse.fresh(spark)
-    path = _landed_bronze(lake, raw_deliveries(spark, folder), files)
+    path = _landed_bronze(lake, raw_deliveries(spark, folder))
     for _ in range(1 + restarts):
         silver_stream(lake, path)
     return lake.read("silver", SILVER_TABLE)
 
 
-def stream_gold_metrics(spark: SparkSession, folder: str, files: int = 16, restarts: int = 1) -> DataFrame:
+def stream_gold_metrics(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
     lake = Lakehouse.fresh(spark)
-    path = _landed_bronze(lake, raw_deliveries(spark, folder), files)
+    path = _landed_bronze(lake, raw_deliveries(spark, folder))
     for _ in range(1 + restarts):
         silver_stream(lake, path, with_gold=True, name="gold_stream")
     return lake.read("gold", GOLD_TABLE).select(*GOLD_SCHEMA.fieldNames())

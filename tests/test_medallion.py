@@ -23,9 +23,8 @@ from lakeline.sources import Lakehouse
 from tests.fixtures import BRONZE_DDL, DIRTY, RAW_DDL, SAMPLE, T1
 
 SAMPLE_GOLD = {
-    (dt.date(2024, 1, 15), "US-EAST", 1, Decimal("200.00"), Decimal("200.000000")),
-    (dt.date(2024, 1, 15), "US-WEST", 1, Decimal("100.50"), Decimal("100.500000")),
-    (dt.date(2024, 1, 16), "EU-CENTRAL", 1, Decimal("50.25"), Decimal("50.250000")),
+    (dt.date(2023, 5, 2), "NORTH", 2, Decimal("20.00"), Decimal("10.000000")),
+    (dt.date(2023, 5, 9), "SOUTH", 1, None, None),
 }
 
 
@@ -35,7 +34,7 @@ def test_sample_batch_twice(spark):
     for run in (1, 2):
         land(lake, stamp(batch, "inline_sample"))
         bronze = lake.read("bronze", BRONZE_TABLE)
-        assert bronze.count() == 4 * run
+        assert bronze.count() == len(SAMPLE) * run
         rebuild_silver(lake, bronze)
         assert lake.read("silver", SILVER_TABLE).count() == 3
         rebuild_gold(lake, lake.read("silver", SILVER_TABLE))
@@ -58,7 +57,7 @@ def test_schema_evolution_adds_column_last(spark):
     land(lake, stamp(extra, "b", T1), evolve=True)
     bronze = lake.read("bronze", BRONZE_TABLE)
     assert bronze.columns[-1] == "channel"
-    assert bronze.where("channel IS NULL").count() == 4
+    assert bronze.where("channel IS NULL").count() == len(SAMPLE)
     assert bronze.where("event_id = '4'").first()["region_code"] is None
     rebuild_silver(lake, bronze)
     assert lake.read("silver", SILVER_TABLE).columns == [

@@ -24,7 +24,7 @@ def test_ingest_restart_adds_nothing(spark):
 def test_streamed_silver_and_gold_equal_rebuild(spark):
     raw = medallion.raw_deliveries(spark, _odd())
     lake = Lakehouse.fresh(spark, "test")
-    path = jobs._landed_bronze(lake, raw, 6)
+    path = jobs._landed_bronze(lake, raw)
     jobs.silver_stream(lake, path, with_gold=True, files_per_trigger=2, name="g")
     jobs.silver_stream(lake, path, with_gold=True, files_per_trigger=2, name="g")
     silver = medallion.validate(raw)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline.operators.upsert import merge_latest, update_conflicts, upsert_newer
-from tests.fixtures import silver_rows
+from lakeline.plans.upserts import maintain_silver
+from lakeline.sources import Lakehouse
+from tests.fixtures import BRONZE_DDL, T1, silver_rows
 
 D = dt.date(2024, 1, 1)
 t1, t2, t3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
@@ -125,3 +127,21 @@ def test_upsert_plan_pre_aggregates_the_source(spark):
     # and new keys are found by an anti join rather than inside the window.
     assert "partial_count" in plan
     assert "LeftAnti" in plan
+
+
+def test_rows_landed_later_on_a_merged_day_are_merged(spark):
+    lake = Lakehouse.fresh(spark, "test")
+    first = spark.createDataFrame([("1", "2023-05-02", "1.00", "north", T1, "b1")], BRONZE_DDL)
+    # Event 1 comes again at the same instant; the greater amount wins as in a rebuild.
+    more = [("1", "2023-05-02", "4.00", "north", T1, "b1"), ("2", "2023-05-02", "2.00", "north", T1, "b1")]
+    both = first.unionAll(spark.createDataFrame(more, BRONZE_DDL))
+    assert maintain_silver(lake, first) == 1
+    assert maintain_silver(lake, both) == 1
+    assert maintain_silver(lake, both) == 0
+    assert {(r.event_id, str(r.amount)) for r in lake.read("silver", "events_validated").collect()} == {(1, "4.00"), (2, "2.00")}
+
+
+def test_repeated_target_keys_count_each_newer_row_once(spark):
+    target = silver_rows(spark, [row(5, "1", t1), row(5, "1", t1)])
+    source = silver_rows(spark, [row(5, "2", t2), row(5, "3", t3)])
+    assert [tuple(r) for r in update_conflicts(target, source).collect()] == [(5, 2)]
