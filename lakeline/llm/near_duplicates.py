@@ -158,27 +158,36 @@ def _apart(mixed: DataFrame) -> DataFrame:
     return _ordered(across.unionAll(among))
 
 
+def _paired(members: DataFrame) -> DataFrame:
+    """Members dealt anew by every two buckets they are in together."""
+    own = members.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
+    twos = F.flatten(F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, HASHES // ROWS), lambda y: F.xxhash64(x, y))))
+    dealt = own.select("doc_id", F.explode(twos).alias("bucket"))
+    return dealt.join(dealt.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket")
+
+
 def _links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links that connect whatever any links within the buckets connect.
 
-    While buckets would expand into many pairs, their members are compared with
-    a picked one only, and those found alike need no more comparison.  What then
-    is still apart is compared pair by pair, so no link is missed.
+    Members are first compared with two picked ones of their bucket only; those
+    found alike need no more comparison.  What is still apart is compared pair
+    by pair.  Where that would be many pairs, as when a common passage fills a
+    bucket, only those that share two buckets are: at 80 percent a pair shares
+    fewer with probability 1e-6.
     """
-    links, components, turn = None, None, 0
-    while True:
+    links, components = None, None
+    for turn in range(3):
         mixed = _mixed(members, components, turn)
         sizes = mixed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("component") != F.col("main")).alias("apart"))
         rows, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("apart"))).first()
-        last = not rows or pairs <= 4 * rows
-        wanted = _apart(mixed) if last else _ordered(mixed.filter("component != main").select(F.col("center").alias("a"), F.col("doc_id").alias("b")))
-        found = kept(confirm(wanted))
+        few = not rows or pairs <= 4 * rows
+        if few or turn == 2:
+            rest = mixed if few else _mixed(_paired(mixed), components, turn)
+            found = confirm(_apart(rest))
+            return found if links is None else links.unionAll(found)
+        found = kept(confirm(_ordered(mixed.filter("component != main").select(F.col("center").alias("a"), F.col("doc_id").alias("b")))))
         links = found if links is None else links.unionAll(found)
-        if last:
-            return links
-        if found.isEmpty():
-            return links.unionAll(confirm(_apart(mixed)))
-        components, turn = connected_components(links), turn + 1
+        components = connected_components(links)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6) -> DataFrame:
@@ -187,7 +196,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6)
     Documents are linked when their sets of four-word shingles are at least
     ``percent`` similar; ``component_id`` is the smallest ``doc_id`` reachable
     over links, and that document is ``kept``.  Texts without words are linked
-    with nothing.  At 80 percent the bands miss a pair with probability 5e-8.
+    with nothing.  At 80 percent the search misses a pair with probability 1e-6 at most.
     Rows with a null ``doc_id`` stand alone; other columns are ignored.
     """
     described = kept(describe(documents))
