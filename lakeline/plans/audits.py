@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeline.functions.scalars import month_start, utc_date
+from lakeline.operators.dedup import keep_latest, keep_latest_sql
 from lakeline.operators.typing import TYPED_DELIVERIES_SQL, require, typed_projection
 from lakeline.plans.medallion import SILVER_REBUILD_SQL, raw_deliveries, silver_rebuild
 from lakeline.plans.upserts import history
@@ -55,6 +57,51 @@ def silver_region_moves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gold_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly regional figures as they stood at the end of each landing month.
+
+    Each event enters its group in the month a delivery placed it there and
+    leaves when a later month's delivery replaces it.  These changes are summed
+    per group and month before they are accumulated, so the states themselves,
+    one whole Silver per month, are never built.
+    """
+    typed = require(typed_projection(raw_deliveries(spark, folder))).withColumn(
+        "landing_month", month_start(utc_date("_ingested_at"))
+    )
+    months = typed.select("landing_month").distinct()
+    last = months.agg(F.max("landing_month")).first()[0]
+    replaced = F.lead("landing_month").over(Window.partitionBy("event_id").orderBy("landing_month"))
+    versions = keep_latest(typed, keys=("event_id", "landing_month")).withColumn("replaced", replaced)
+    group = ["event_month", "region_code"]
+    moves = versions.select(
+        month_start("event_date").alias("event_month"),
+        "region_code",
+        "amount",
+        F.inline(F.array(
+            F.struct(F.col("landing_month").alias("month"), F.lit(1).alias("step")),
+            F.struct(F.col("replaced").alias("month"), F.lit(-1).alias("step")),
+        )),
+    ).where(F.col("month").isNotNull())
+    changes = moves.groupBy(*group, "month").agg(
+        F.sum("step").alias("events"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("step"))).alias("amounts"),
+        F.sum(F.when(F.col("step") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("total"),
+    )
+    order = Window.partitionBy(*group).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(order), -1), F.lit(last).cast("date"))
+    states = changes.select(
+        *group,
+        F.sum("events").over(order).alias("event_count"),
+        F.when(F.sum("amounts").over(order) > 0, F.sum("total").over(order)).cast("decimal(28,2)").alias("total_amount"),
+        F.sequence("month", until, F.expr("interval 1 month")).alias("months"),
+    ).where(F.col("event_count") > 0)
+    return (
+        states.withColumn("landing_month", F.explode("months"))
+        .join(months, "landing_month", "left_semi")
+        .select("landing_month", *group, "event_count", "total_amount")
+    )
+
+
 def landing_checksum_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files whose checksum is shared with another file name."""
     files = (
@@ -139,3 +186,17 @@ SELECT f._source, f.last_landed_at, f.rows,
        (epoch_us(a.newest) - epoch_us(f.last_landed_at)) / 3600000000.0 > 24 AS stale
 FROM f CROSS JOIN a
 """
+_LANDED_SQL = f"""
+SELECT *, CAST(date_trunc('month', _ingested_at) AS DATE) AS landed FROM ({TYPED_DELIVERIES_SQL})
+WHERE event_id IS NOT NULL AND event_date IS NOT NULL
+"""
+_STATES_SQL = f"""
+SELECT t.*, m.landing_month
+FROM ({_LANDED_SQL}) t JOIN (SELECT DISTINCT landed AS landing_month FROM ({_LANDED_SQL})) m ON t.landed <= m.landing_month
+"""
+GOLD_VINTAGES_SQL = f"""
+SELECT landing_month, CAST(date_trunc('month', event_date) AS DATE) AS event_month, region_code,
+       count(*) AS event_count, sum(amount) AS total_amount
+FROM ({keep_latest_sql(_STATES_SQL, key="event_id, landing_month")})
+GROUP BY 1, 2, 3
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.models.features import (
@@ -23,7 +23,17 @@ from lakeline.models.features import (
     split,
 )
 from lakeline.models.training import RUNS_SCHEMA, fit_forest, predict_features, r2, run_row, score
-from lakeline.plans.medallion import GOLD_DAILY_METRICS_SQL, GOLD_TABLE, raw_deliveries, silver_gold
+from lakeline.plans.medallion import (
+    BRONZE_TABLE,
+    GOLD_DAILY_METRICS_SQL,
+    GOLD_TABLE,
+    SILVER_TABLE,
+    land,
+    raw_deliveries,
+    rebuild_gold,
+    rebuild_silver,
+    silver_gold,
+)
 from lakeline.sources import Lakehouse
 
 EXPERIMENT = "region-totals"
@@ -187,27 +197,47 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("gold", "feature_table")
 
 
+def refresh_all(lake: Lakehouse, batch: DataFrame, experiment: str = EXPERIMENT) -> tuple[Training, Row]:
+    """Land a batch, rebuild Silver and Gold from all of Bronze, train, and record the run."""
+    land(lake, batch)
+    rebuild_silver(lake, lake.read("bronze", BRONZE_TABLE))
+    rebuild_gold(lake, lake.read("silver", SILVER_TABLE))
+    run = Training(lake, lake.read("gold", GOLD_TABLE))
+    return run, run.record(experiment).first()
+
+
+def _layer_counts(lake: Lakehouse) -> list[tuple[str, int]]:
+    tables = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE}
+    return [(layer, lake.read(layer, table).count()) for layer, table in tables.items()]
+
+
 def daily_refresh(spark: SparkSession, folder: str, experiment: str = EXPERIMENT) -> DataFrame:
     """Land, rebuild Silver and Gold, train and record; row counts per stage."""
-    from lakeline.plans.medallion import BRONZE_TABLE, SILVER_TABLE, land, rebuild_gold, rebuild_silver
-
     lake = Lakehouse.fresh(spark)
-    counts = []
-    land(lake, raw_deliveries(spark, folder))
-    counts.append(("bronze", lake.read("bronze", BRONZE_TABLE).count()))
-    rebuild_silver(lake, lake.read("bronze", BRONZE_TABLE))
-    counts.append(("silver", lake.read("silver", SILVER_TABLE).count()))
-    rebuild_gold(lake, lake.read("silver", SILVER_TABLE))
-    gold = lake.read("gold", GOLD_TABLE)
-    counts.append(("gold", gold.count()))
-    run = Training(lake, gold)
-    counts.append(("features", run.features.count()))
-    row = run.record(experiment).first()
-    counts.append(("train", row["n_train"]))
-    counts.append(("test", row["n_test"]))
+    run, row = refresh_all(lake, raw_deliveries(spark, folder), experiment)
+    counts = [*_layer_counts(lake), ("features", run.features.count()), ("train", row["n_train"]), ("test", row["n_test"])]
     return spark.createDataFrame(counts, "stage string, row_count bigint")
 
 
+def namespace_refresh(spark: SparkSession, folder: str, cutoff: str = "2024-10-01 00:00:00+00:00") -> DataFrame:
+    """Two daily runs in one namespace, the second knowing only its name; row counts per run and table.
+
+    Between the runs the session catalog forgets the tables, as it does when
+    another session takes over.  Deliveries from ``cutoff`` on make the second run.
+    """
+    raw = raw_deliveries(spark, folder)
+    later = F.col("_ingested_at") >= F.lit(cutoff).cast("timestamp")
+    namespace = Lakehouse.fresh(spark).namespace
+    counts = []
+    for run, batch in enumerate((raw.where(~later), raw.where(later)), start=1):
+        lake = Lakehouse(spark, namespace)
+        lake.forget()
+        refresh_all(lake, batch)
+        tables = [*_layer_counts(lake), ("runs", lake.read("gold", "training_runs").count())]
+        counts += [(run, name, rows) for name, rows in tables]
+    return spark.createDataFrame(counts, "run int, table_name string, row_count bigint")
+
+
 _COMPLETE_SQL = f"""
 SELECT * FROM ({GOLD_DAILY_METRICS_SQL})
 WHERE event_date IS NOT NULL AND region_code IS NOT NULL AND event_count IS NOT NULL

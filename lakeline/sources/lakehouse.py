@@ -12,12 +12,17 @@ are external, so replacing one never deletes files:
 * ``refresh_partitions`` writes new folders only for the partitions that
   changed and swaps them in the catalog, leaving every other partition as is.
 
+Each table's current version is also recorded in the namespace's folder, so a
+later session with an empty catalog finds the tables again by the namespace's
+name.
+
 The storage root comes from the session's ``spark.checkpoint.dir`` — on a
 cluster this is a shared file system that every executor can reach.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -109,9 +114,69 @@ class Lakehouse:
         return db
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"`{self.database(layer)}`.`{_check_name(table)}`")
+        """Whether the namespace has the table.
+
+        A session whose catalog does not know a table that an earlier session
+        wrote registers it again from the record in the namespace's folder.
+        """
+        if self.spark.catalog.tableExists(f"`{self.database(layer)}`.`{_check_name(table)}`"):
+            return True
+        known = self.recall(f"{layer}.{table}")
+        if known is None:
+            return False
+        self.ensure_layer(layer)
+        schema = T.StructType.fromJson(known["schema"])
+        self._register(self.name(layer, table), schema, known["path"], known["partition_by"], known["places"])
+        return True
+
+    def forget(self) -> None:
+        """Drop the namespace's tables from the session catalog; their files and records stay."""
+        for layer in LAYERS:
+            if self.spark.catalog.databaseExists(self.database(layer)):
+                for table in self.spark.catalog.listTables(self.database(layer)):
+                    if table.isTemporary:
+                        continue
+                    kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+                    self.spark.sql(f"DROP {kind} IF EXISTS {self.name(layer, table.name)}")
+
+    # ---------------------------------------------------------------- records
+    def record(self, key: str, value: dict) -> None:
+        """Store a small record in the namespace's folder, replacing an earlier one in one step."""
+        jvm, conf = self.spark._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        target = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.namespace}/_records/{key}.json")
+        fs = target.getFileSystem(conf)
+        target = fs.makeQualified(target)
+        draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"{key}.{uuid.uuid4().hex}.draft")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(value).encode()))
+        out.close()
+        rename = jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename").getEnumConstants()
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = next(r for r in rename if r.toString() == "OVERWRITE")
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(conf).rename(draft, target, options)
+
+    def recall(self, key: str) -> dict | None:
+        """The record stored under ``key``, or ``None``."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.namespace}/_records/{key}.json")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _record_table(self, layer: str, table: str, schema: T.StructType, path: str,
+                      partition_by: Sequence[str] | None = None, places: dict[str, str] | None = None) -> None:
+        self.record(
+            f"{layer}.{table}",
+            {"schema": schema.jsonValue(), "path": path, "partition_by": list(partition_by or []), "places": places},
+        )
 
     def read(self, layer: str, table: str) -> DataFrame:
+        self.exists(layer, table)
         return self.spark.table(self.name(layer, table))
 
     def location(self, layer: str, table: str) -> str:
@@ -140,6 +205,7 @@ class Lakehouse:
         if not self.exists(layer, table):
             (df.write.format("parquet").mode("append")
                .option("path", self.folder(layer, table) + "/data").saveAsTable(name))
+            self._record_table(layer, table, self.spark.table(name).schema, self.folder(layer, table) + "/data")
             return name
         target = self.spark.table(name).schema
         aligned = align_to_schema(df, target, evolve=evolve)
@@ -147,6 +213,7 @@ class Lakehouse:
         if added:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+            self._record_table(layer, table, self.spark.table(name).schema, self.location(layer, table))
         aligned.write.insertInto(name)
         return name
 
@@ -171,18 +238,21 @@ class Lakehouse:
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if not self.exists(layer, table) or partition_by:
-            writer.save(path)
+        known = self.exists(layer, table)
+        writer.save(path)
+        places = self._places(path, partition_by[0]) if partition_by and len(partition_by) == 1 else None
+        # From here on the new version counts, even if the catalog is never told.
+        self._record_table(layer, table, df.schema, path, partition_by, places)
+        if not known or partition_by:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self._register(name, df.schema, path, partition_by)
+            self._register(name, df.schema, path, partition_by, places)
             return name
-        writer.save(path)
         current = self.spark.table(name).schema
         if [(f.name, f.dataType) for f in current.fields] != [
             (f.name, f.dataType) for f in df.schema.fields
         ]:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self._register(name, df.schema, path, None)
+            self._register(name, df.schema, path)
         else:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_literal(path)}")
         self.spark.catalog.refreshTable(name)
@@ -200,7 +270,8 @@ class Lakehouse:
         empty = self.spark.createDataFrame([], schema)
         return self.replace(empty, layer, table)
 
-    def _register(self, name: str, schema: T.StructType, path: str, partition_by) -> None:
+    def _register(self, name: str, schema: T.StructType, path: str,
+                  partition_by: Sequence[str] | None = None, places: dict[str, str] | None = None) -> None:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = ""
         if partition_by:
@@ -210,13 +281,10 @@ class Lakehouse:
             f"LOCATION {_sql_literal(path)}"
         )
         if partition_by and len(partition_by) == 1:
-            column = partition_by[0]
-            values = self._partition_values(path, column)
-            if values:
+            if places:
                 adds = " ".join(
-                    f"PARTITION (`{column}` = {_sql_literal(v)}) "
-                    f"LOCATION {_sql_literal(path + '/' + folder)}"
-                    for v, folder in values.items()
+                    f"PARTITION (`{partition_by[0]}` = {_sql_literal(v)}) LOCATION {_sql_literal(place)}"
+                    for v, place in places.items()
                 )
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {adds}")
         elif partition_by:
@@ -251,14 +319,17 @@ class Lakehouse:
         # every task writing a small file into every partition.
         (df.repartition(self._writers(len(changed)), partition_column).write.format("parquet")
            .partitionBy(partition_column).save(path))
-        written = self._partition_values(path, partition_column)
+        written = self._places(path, partition_column)
+        known = self.recall(f"{layer}.{table}")
+        kept = {v: place for v, place in known["places"].items() if v not in set(map(str, changed))}
+        self.record(f"{layer}.{table}", known | {"places": kept | written})
         specs = ", ".join(
             f"PARTITION (`{partition_column}` = {_sql_literal(v)})" for v in changed
         )
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
         adds = " ".join(
             f"PARTITION (`{partition_column}` = {_sql_literal(v)}) "
-            f"LOCATION {_sql_literal(path + '/' + written[str(v)])}"
+            f"LOCATION {_sql_literal(written[str(v)])}"
             for v in changed if str(v) in written
         )
         if adds:
@@ -266,14 +337,14 @@ class Lakehouse:
         self.spark.catalog.refreshTable(name)
         return name
 
-    def _partition_values(self, path: str, column: str) -> dict[str, str]:
-        """Value -> folder name of the ``column=value`` folders under ``path`` (one listing)."""
+    def _places(self, path: str, column: str) -> dict[str, str]:
+        """Value -> folder of the ``column=value`` folders under ``path`` (one listing)."""
         sc = self.spark.sparkContext
         hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
         prefix = f"{column}="
         names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-        return {_unescape(n[len(prefix):]): n for n in names if n.startswith(prefix)}
+        return {_unescape(n[len(prefix):]): f"{path}/{n}" for n in names if n.startswith(prefix)}
 
     def publish_view(self, layer: str, view: str, query: str) -> str:
         """Create or replace a view, which reads its tables' current content."""
@@ -305,7 +376,7 @@ def align_to_schema(df: DataFrame, target: T.StructType, evolve: bool = False) -
         src = incoming.pop(field.name.lower(), None)
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif src.dataType != field.dataType:
+        elif src.dataType.simpleString() != field.dataType.simpleString():
             raise TypeError(
                 f"column {field.name}: batch type {src.dataType.simpleString()} "
                 f"conflicts with table type {field.dataType.simpleString()}"

@@ -111,7 +111,13 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = validate(batch).select(*SILVER_COLUMNS)
-        before = lake.snapshot("silver", SILVER_TABLE)
+        # A batch replayed after a stop starts from the Silver version it first met,
+        # so that Gold days which its events left are still refreshed.
+        started = lake.recall(name)
+        if started is None or started["batch"] != batch_id:
+            started = {"batch": batch_id, "silver": lake.location("silver", SILVER_TABLE)}
+            lake.record(name, started)
+        before = spark.read.schema(SILVER_SCHEMA).parquet(started["silver"])
         lake.replace(merge_latest(before, incoming), "silver", SILVER_TABLE)
         if with_gold:
             after = lake.snapshot("silver", SILVER_TABLE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeline.models.features import category_coder, complete_rows, feature_rows, split
 from lakeline.models.training import fit_forest, predict_features, r2, score
-from lakeline.plans import medallion
+from lakeline.plans import medallion, training
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,13 @@ def test_forest_fit_and_roundtrip(spark, tmp_path, gold, features):
         "event_date date, region_code string, event_count bigint")
     cats = [r["region_cat"] for r in score(loaded, unseen).collect()]
     assert cats == [len(coder.labels)] * 2
+
+
+def test_second_run_continues_from_the_first(spark, small):
+    rows = {(r.run, r.table_name): r.row_count for r in training.namespace_refresh(spark, small).collect()}
+    raw = medallion.raw_deliveries(spark, small)
+    assert (rows[1, "runs"], rows[2, "runs"]) == (1, 2)
+    assert rows[1, "bronze"] < rows[2, "bronze"] == raw.count()
+    silver = medallion.validate(raw)
+    assert rows[2, "silver"] == silver.count()
+    assert rows[2, "gold"] == medallion.daily_metrics(silver).count()

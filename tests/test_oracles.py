@@ -58,6 +58,7 @@ CASES = {
     "app_tag_counts": (app_feed.app_tag_counts, app_feed.APP_TAG_COUNTS_SQL),
     "app_hourly_counts": (app_feed.app_hourly_counts, app_feed.APP_HOURLY_COUNTS_SQL),
     "gold_weekly_region_metrics": (audits.gold_weekly_region_metrics, audits.GOLD_WEEKLY_REGION_METRICS_SQL),
+    "gold_vintages": (audits.gold_vintages, audits.GOLD_VINTAGES_SQL),
     "silver_region_moves": (audits.silver_region_moves, audits.SILVER_REGION_MOVES_SQL),
     "landing_checksum_duplicates": (audits.landing_checksum_duplicates, audits.LANDING_CHECKSUM_DUPLICATES_SQL),
     "feed_freshness": (audits.feed_freshness, audits.FEED_FRESHNESS_SQL),
