@@ -78,10 +78,11 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
 
 
-def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """An instant rendered as UTC wall-clock text."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+def utc_text(ts: Column | str) -> Column:
+    """An instant as UTC wall-clock text to the second, independent of the session time zone."""
+    seconds = F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def month_start(c: Column | str) -> Column:

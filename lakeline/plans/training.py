@@ -91,8 +91,10 @@ def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
-    _, gold = _gold(spark, folder)
-    return category_codes_table(category_coder(keep_complete(gold)))
+    """The region coding, as read back from the model it is saved with."""
+    lake, gold = _gold(spark, folder)
+    coder, *_ = PipelineModel.load(Training(lake, gold).save(uuid.uuid4().hex)).stages
+    return category_codes_table(coder)
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:

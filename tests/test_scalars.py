@@ -89,3 +89,14 @@ def test_ratio_half_up(spark):
     )
     got = [r[0] for r in df.select(ratio_half_up(F.col("n"), F.col("d"))).collect()]
     assert got == [Decimal("0.333333"), Decimal("0.666667"), Decimal("-0.125000"), None]
+
+
+def test_utc_text_in_a_repeated_local_hour(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = spark.sql("SELECT timestamp_seconds(s) AS ts FROM VALUES (1730611800), (1730615400), (1710055800) AS t(s)")
+        assert [r[0] for r in instants.select(utc_text("ts")).collect()] == [
+            "2024-11-03 05:30:00", "2024-11-03 06:30:00", "2024-03-10 07:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
