@@ -7,12 +7,13 @@ Whole shingle sets decide about the survivors.
 
 Large buckets are not expanded into all their pairs.  Their members are compared
 with picked ones, and only members that this leaves in different components are
-compared with each other.
+compared with each other: as rows where a bucket has few of them, else inside
+tasks, block by block, so that only links leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from math import comb
 
 import numpy as np
@@ -26,6 +27,8 @@ from lakeline.llm.words import hash_windows, hash_words, scramble
 
 HASHES, ROWS = 128, 4
 BATCH = 32
+CROWDED = 16  # members apart from a bucket's main component, above which its pairs are compared inside tasks
+BLOCK = 1 << 18  # shingles that a block of members holds, about
 _FACTORS = scramble(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,20 +84,29 @@ def describe(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", sketch(F.coalesce("text", F.lit(""))).alias("x")).select("doc_id", "x.*")
 
 
+def _signatures(column: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<u4").reshape(-1, HASHES)
+
+
+def survivors(left: np.ndarray, right: np.ndarray, bounds: list[int]) -> np.ndarray:
+    """Positions of the pairs that no batch of their signatures rules out; ``left`` may be a single row."""
+    left = np.broadcast_to(left, right.shape)
+    alive, matches = np.arange(len(right)), np.zeros(len(right), int)
+    for batch, bound in enumerate(bounds):
+        part = slice(batch * BATCH, (batch + 1) * BATCH)
+        matches = matches + (left[alive, part] == right[alive, part]).sum(axis=1)
+        going = matches >= bound
+        alive, matches = alive[going], matches[going]
+    return alive
+
+
 def _promising(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
     """Pairs whose sizes and signatures leave the similarity possible."""
     bounds = least_matches(similarity, miss)
 
     @F.pandas_udf("boolean")
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        a = np.frombuffer(b"".join(left), "<u4").reshape(-1, HASHES)
-        b = np.frombuffer(b"".join(right), "<u4").reshape(-1, HASHES)
-        alive, matches = np.arange(len(a)), np.zeros(len(a), int)
-        for batch, bound in enumerate(bounds):
-            part = slice(batch * BATCH, (batch + 1) * BATCH)
-            matches[alive] += (a[alive, part] == b[alive, part]).sum(axis=1)
-            alive = alive[matches[alive] >= bound]
-        return pd.Series(np.isin(np.arange(len(a)), alive))
+        return pd.Series(np.isin(np.arange(len(left)), survivors(_signatures(left), _signatures(right), bounds)))
 
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
     sized = pairs.join(side("b"), "b").join(side("a"), "a")
@@ -158,22 +170,80 @@ def _apart(mixed: DataFrame) -> DataFrame:
     return _ordered(across.unionAll(among))
 
 
-def _paired(members: DataFrame) -> DataFrame:
-    """Members dealt anew by every two buckets they are in together."""
-    own = members.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
-    twos = F.flatten(F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, HASHES // ROWS), lambda y: F.xxhash64(x, y))))
-    dealt = own.select("doc_id", F.explode(twos).alias("bucket"))
-    return dealt.join(dealt.groupBy("bucket").count().filter("count > 1").select("bucket"), "bucket")
+def spanning_links(members: pd.DataFrame, percent: int, bounds: list[int]) -> pd.DataFrame:
+    """Links that join the components of ``members`` as all their links would.
+
+    Only members in different components are compared, first by signature, then
+    by whole sets: the shingles of one are marked, and the marks in every other
+    set counted at once.
+    """
+    members = members[members["n_shingles"] > 0]
+    if len(members) < 2:
+        return pd.DataFrame({"a": [], "b": []})
+    ids, sizes = members["doc_id"].to_numpy(), members["n_shingles"].to_numpy()
+    signatures = _signatures(members["signature"])
+    _, places = np.unique(np.frombuffer(b"".join(members["shingles"]), np.uint64), return_inverse=True)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    marks = np.zeros(places.max() + 1, np.int32)
+    names, component = np.unique(members["component"].to_numpy(), return_inverse=True)
+    outside = component != np.bincount(component, minlength=len(names)).argmax()
+    found = []
+    for i in np.flatnonzero(outside):
+        # Members outside the main component were compared with those before them.
+        later = ~outside
+        later[i + 1 :] = True
+        others = np.flatnonzero(later & (component != component[i]))
+        near = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+        others = others[near]
+        others = others[survivors(signatures[i], signatures[others], bounds)]
+        if not len(others):
+            continue
+        own = places[starts[i] : ends[i]]
+        marks[own] = 1
+        both = np.add.reduceat(marks[places], starts)[others]
+        marks[own] = 0
+        for j in others[100 * both >= percent * (sizes[i] + sizes[others] - both)]:
+            if component[j] != component[i]:
+                found.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def _in_blocks(mixed: DataFrame, documents: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links between the components of each bucket, found inside tasks.
+
+    A bucket is cut into blocks of bounded size, and every two blocks meet in one task.
+    """
 
+    @F.pandas_udf("n_shingles long, signature binary, shingles binary")
+    def whole(texts: pd.Series) -> pd.DataFrame:
+        found = texts.map(shingles)
+        return pd.DataFrame({"n_shingles": found.map(len), "signature": found.map(signature), "shingles": found.map(np.ndarray.tobytes)})
+
+    bounds = least_matches(percent / 100, miss)
+    wanted = mixed.select("doc_id").distinct()
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").distinct()
+    members = kept(texts.select("doc_id", whole("text").alias("x")).select("doc_id", "x.*"))
+    sized = mixed.select("bucket", "doc_id", "component").join(members.select("doc_id", "n_shingles"), "doc_id")
+    blocks = sized.groupBy("bucket").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.col("other")
+    met = mixed.select("bucket", "doc_id", "component").join(blocks, "bucket").withColumn("own", own)
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("blocks = 1 or own != other")
+    met = met.select("bucket", "doc_id", "component", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return met.join(members, "doc_id").groupBy("bucket", "low", "high").applyInPandas(
+        lambda block: spanning_links(block, percent, bounds), f"a {kind}, b {kind}"
+    )
 
-def _links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def _links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], compare_crowded: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links that connect whatever any links within the buckets connect.
 
     Members are first compared with two picked ones of their bucket only; those
     found alike need no more comparison.  What is still apart is compared pair
-    by pair.  Where that would be many pairs, as when a common passage fills a
-    bucket, only those that share two buckets are: at 80 percent a pair shares
-    fewer with probability 1e-6.
+    by pair: ``confirm`` takes the pairs, ``compare_crowded`` the members of
+    buckets that would make many, as when a common passage fills them.
     """
     links, components = None, None
     for turn in range(3):
@@ -182,8 +252,10 @@ def _links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Dat
         rows, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("apart"))).first()
         few = not rows or pairs <= 4 * rows
         if few or turn == 2:
-            rest = mixed if few else _mixed(_paired(mixed), components, turn)
-            found = confirm(_apart(rest))
+            crowded = sizes.filter(F.col("apart") > CROWDED).select("bucket")
+            found = confirm(_apart(mixed if few else mixed.join(crowded, "bucket", "left_anti")))
+            if not few:
+                found = found.unionAll(compare_crowded(mixed.join(crowded, "bucket", "left_semi")))
             return found if links is None else links.unionAll(found)
         found = kept(confirm(_ordered(mixed.filter("component != main").select(F.col("center").alias("a"), F.col("doc_id").alias("b")))))
         links = found if links is None else links.unionAll(found)
@@ -214,7 +286,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6)
     buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = kept(banded.join(buckets, "bucket"))
     components = connected_components(
-        _links(members, lambda pairs: _confirmed(_promising(pairs, sets, percent / 100, miss), documents, percent))
+        _links(
+            members,
+            lambda pairs: _confirmed(_promising(pairs, sets, percent / 100, miss), documents, percent),
+            lambda mixed: _in_blocks(mixed, documents, percent, miss),
+        )
     )
 
     joined = groups.join(components, F.col("first") == F.col("node"), "left").select("set_id", F.coalesce("component", "first").alias("component_id"))
