@@ -54,14 +54,22 @@ def amount_outliers_approx(spark: SparkSession, folder: str, accuracy: int = 10_
     rows = silver_rebuild(spark, folder).where(
         F.col("region_code").isNotNull() & F.col("amount").isNotNull()
     )
-    p99 = rows.groupBy("region_code").agg(
+    return outliers(rows, accuracy)
+
+
+def outliers(rows: DataFrame, accuracy: int) -> DataFrame:
+    """``events``, ``p99_amount`` and ``over_p99`` per region of rows without nulls.
+
+    The sketch works in doubles, which round large amounts.  The greatest amount
+    that rounds to its value is reported, so it is always one of the rows'.
+    """
+    amount = F.col("amount").cast("double")
+    p99 = rows.groupBy("region_code").agg(F.percentile_approx(amount, 0.99, accuracy).alias("p99"))
+    return rows.join(p99, "region_code").groupBy("region_code").agg(
         F.count(F.lit(1)).alias("events"),
-        F.percentile_approx("amount", 0.99, accuracy).cast("decimal(18,2)").alias("p99_amount"),
-    )
-    over = rows.join(p99.select("region_code", "p99_amount"), "region_code").groupBy("region_code").agg(
-        F.count_if(F.col("amount") > F.col("p99_amount")).alias("over_p99")
+        F.max(F.when(amount == F.col("p99"), F.col("amount"))).cast("decimal(18,2)").alias("p99_amount"),
+        F.count_if(amount > F.col("p99")).alias("over_p99"),
     )
-    return p99.join(over, "region_code").select("region_code", "events", "p99_amount", "over_p99")
 
 
 def region_month_top(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:

@@ -234,7 +234,7 @@ class Lakehouse:
         name = self.name(layer, table)
         path = f"{self.folder(layer, table)}/{_version_tag()}"
         if partition_by:
-            df = df.repartition(self._writers(), *partition_by)
+            df = df.hint("rebalance", *map(F.col, partition_by))
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -290,11 +290,6 @@ class Lakehouse:
         elif partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
-    def _writers(self, partitions: int | None = None) -> int:
-        """Tasks for a partitioned write: each value goes to one task, values spread wide."""
-        n = 2 * self.spark.sparkContext.defaultParallelism
-        return max(1, min(n, partitions)) if partitions else n
-
     def refresh_partitions(
         self,
         df: DataFrame,
@@ -315,9 +310,9 @@ class Lakehouse:
         if not changed:
             return name
         path = f"{self.folder(layer, table)}/{_version_tag()}"
-        # One task per partition value writes that partition's file, instead of
-        # every task writing a small file into every partition.
-        (df.repartition(self._writers(len(changed)), partition_column).write.format("parquet")
+        # Rows of one value are brought together, a large value split over tasks,
+        # instead of every task writing a small file into every partition.
+        (df.hint("rebalance", F.col(partition_column)).write.format("parquet")
            .partitionBy(partition_column).save(path))
         written = self._places(path, partition_column)
         known = self.recall(f"{layer}.{table}")

@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from lakeline.operators.typing import require
-from lakeline.plans import medallion, monitoring
+from lakeline.plans import business, medallion, monitoring
 
 
 def _plan(df) -> str:
@@ -33,3 +35,12 @@ def test_gold_reads_only_needed_columns_and_aggregates_partially(spark):
     assert "HashAggregate" in plan
     assert "ReadSchema: struct<_ingested_at:timestamp,_source:string,_file_name:string>" in plan or \
         "_file_name:string" in plan
+
+
+def test_p99_is_an_amount_of_the_rows_however_large(spark):
+    amounts = ["9999999999999999.99", "9999999999999999.98", "1.10"]
+    rows = spark.createDataFrame([("A", a) for a in amounts] + [("B", "2.50")], "region_code string, amount string")
+    found = business.outliers(rows.withColumn("amount", F.col("amount").cast("decimal(18,2)")), 10_000)
+    assert {(r.region_code, r.events, str(r.p99_amount), r.over_p99) for r in found.collect()} == {
+        ("A", 3, "9999999999999999.99", 0), ("B", 1, "2.50", 0),
+    }
