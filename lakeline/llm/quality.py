@@ -32,8 +32,8 @@ def _covered(places: Column) -> Column:
     return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """Counts that tell prose from junk, one row per document.
+def measure(documents: DataFrame, carried: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
+    """Counts that tell prose from junk, one row per document, after the ``carried`` columns.
 
     ``n_words``; ``word_chars``, the characters in them; ``n_symbols``, the
     characters ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an
@@ -42,15 +42,13 @@ def measure(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     step = documents.select(
-        "doc_id",
-        F.col("source"),
+        *carried,
         _words(text).alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(_WHITE))) > 0).alias("_lines"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
     )
     step = step.select(
-        "doc_id",
-        "source",
+        *carried,
         F.size("_words").alias("n_words"),
         F.length(F.array_join("_words", "")).alias("word_chars"),
         "n_symbols",
@@ -78,39 +76,66 @@ def measure(documents: DataFrame) -> DataFrame:
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     # As a generated row the measures are computed once, even if a later filter uses them.
     row = F.struct(*[counts.get(c, F.col(c)).cast("long").alias(c) for c in names])
-    return step.select("doc_id", "source", F.inline(F.array(row)))
+    return step.select(*carried, F.inline(F.array(row)))
 
 
-def _host_lines(documents: DataFrame) -> DataFrame:
-    """Per document: its host, and each distinct normalised line's hash and number of words."""
-    text = F.coalesce("text", F.lit(""))
-    clean = F.regexp_replace(F.lower(text), "[0-9]", "0")
-    lines = F.transform(F.split(clean, "\n"), lambda line: F.btrim(line, F.lit(_WHITE)))
-    lines = F.array_distinct(F.filter(lines, lambda line: F.length(line) > 0))
-    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.size(F.split(line, _GAP)).alias("words")))
-    return documents.select("doc_id", "source", F.xxhash64(text).alias("_text"), hashed.alias("_lines"))
+def _keys() -> list[Column]:
+    """Hashes that name a row's host and its text; null hosts are one host."""
+    return [F.xxhash64("source").alias("host"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")]
 
 
-def boilerplate_lines(documents: DataFrame, share: float = 0.1, least: int = 20) -> DataFrame:
-    """``source`` and ``line`` hash of lines in too many different documents of one host.
+def _host_texts(documents: DataFrame) -> DataFrame:
+    """Each different text of a host: its smallest ``doc_id``, and the forms and number of words of every line.
 
-    A line is boilerplate when more than ``share`` of the host's documents and
-    more than ``least`` of them hold it.  Copies of one text count as one
-    document.  ``first_doc`` is the smallest ``doc_id`` that has the line.
+    A line has an even hash, case and outer white space aside.  One with digits
+    has also an odd hash that is equal for all digits.  Lines without a letter
+    have neither: they are rulers, brackets or figures, not notices.
     """
-    different = _host_lines(documents).groupBy("source", "_text").agg(F.min_by("_lines", "doc_id").alias("_lines"), F.min("doc_id").alias("doc_id"))
-    sizes = different.groupBy("source").agg(F.count(F.lit(1)).alias("_documents"))
-    counted = (
-        different.select("source", "doc_id", F.explode("_lines.line").alias("line"))
-        .groupBy("source", "line")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("doc_id").alias("first_doc"))
-        .filter(F.col("_n") > least)
-    )
+    lines = F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"), lambda line: F.btrim(line, F.lit(_WHITE)))
+    exact = lambda line: F.xxhash64(line).bitwiseAND(F.lit(-2))
+    alike = lambda line: F.xxhash64(F.regexp_replace(line, "[0-9]", "0")).bitwiseOR(F.lit(1))
+    forms = lambda line: F.when(~line.rlike(r"\p{L}"), F.array().cast("array<long>")).when(line.rlike("[0-9]"), F.array(exact(line), alike(line))).otherwise(F.array(exact(line)))
+    hashed = F.transform(lines, lambda line: F.struct(forms(line).alias("forms"), F.size(F.split(line, _GAP)).alias("words")))
+    rows = documents.select("doc_id", *_keys(), hashed.alias("lines"))
+    return rows.groupBy("host", "text_id").agg(F.first("lines").alias("lines"), F.min("doc_id").alias("doc_id"))
+
+
+def boilerplate_lines(documents: DataFrame, least: int = 5, least_alike: int = 21) -> DataFrame:
+    """``host`` and ``line`` hashes of lines that at least ``least`` different texts of one host hold.
+
+    Lines that differ in their digits count as one where ``least_alike`` texts
+    hold them.  The limits are the same for hosts of any size: a notice does not
+    become part of the text because its host has many other pages.
+    ``first_text`` is the text with the line that has the smallest ``doc_id``.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
     return (
-        counted.join(sizes, counted["source"].eqNullSafe(sizes["source"]))
-        .filter(F.col("_n") > share * F.col("_documents"))
-        .select(counted["source"], "line", "first_doc")
+        _host_texts(documents)
+        .select("host", order.alias("text"), F.explode(F.array_distinct(F.flatten("lines.forms"))).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("text")["text_id"].alias("first_text"))
+        .filter(F.col("n") >= F.when(F.col("line") % 2 == 0, least).otherwise(least_alike))
+        .drop("n")
+    )
+
+
+def _judged(documents: DataFrame, carried: Column, min_words: int, max_repeated: int) -> DataFrame:
+    """``carried``, the measures and verdicts of each row, and ``gone``, the places of its boilerplate lines."""
+    lines = _host_texts(documents).select("host", "text_id", F.posexplode("lines").alias("place", "x"))
+    lines = lines.select("host", "text_id", F.struct("place", "x.words").alias("at"), F.explode("x.forms").alias("line"))
+    removed = (
+        lines.join(boilerplate_lines(documents), ["host", "line"])
+        .filter("text_id != first_text")
+        .groupBy("host", "text_id")
+        .agg(F.collect_set("at").alias("at"))
+        .select("host", "text_id", F.aggregate("at.words", F.lit(0), lambda total, n: total + n).alias("n_boilerplate_words"), F.col("at.place").alias("gone"))
     )
+    rows = documents.select(carried.alias("carried"), "text", *_keys())
+    judged = measure(rows, ("carried", "host", "text_id")).join(removed, ["host", "text_id"], "left").drop("host", "text_id")
+    judged = judged.withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long"))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    depleted = (F.col("n_boilerplate_words") > 0) & (F.col("n_words") - F.col("n_boilerplate_words") < min_words)
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted)
 
 
 def judge_documents(documents: DataFrame, min_words: int = 10, max_repeated: int = 20) -> DataFrame:
@@ -119,23 +144,8 @@ def judge_documents(documents: DataFrame, min_words: int = 10, max_repeated: int
     ``base_failed`` marks documents with fewer than ``min_words`` words or more
     than ``max_repeated`` percent of them repeated.  Of the others, one is
     rejected if fewer than ``min_words`` words are left once its host's
-    boilerplate lines are removed; the first document with such a line keeps it,
-    so no text disappears altogether.  Rows that share a ``doc_id`` lose the
-    lines that any of them lose.  Null hosts count as one host.
+    boilerplate lines are removed; the first text with such a line keeps it, so
+    no text disappears altogether.  Equal texts of one host get equal verdicts,
+    whatever their ``doc_id``.  Null hosts count as one host.
     """
-    frequent = boilerplate_lines(documents)
-    lines = _host_lines(documents).select("doc_id", "source", F.explode("_lines").alias("_line"))
-    removed = (
-        lines.join(
-            frequent,
-            lines["source"].eqNullSafe(frequent["source"]) & (lines["_line.line"] == frequent["line"]) & (lines["doc_id"] != frequent["first_doc"]),
-        )
-        .groupBy("doc_id")
-        .agg(F.sum("_line.words").alias("n_boilerplate_words"))
-    )
-    judged = measure(documents).join(removed, "doc_id", "left").withColumn(
-        "n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")
-    )
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    depleted = (F.col("n_boilerplate_words") > 0) & (F.col("n_words") - F.col("n_boilerplate_words") < min_words)
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted).drop("source")
+    return _judged(documents, F.col("doc_id"), min_words, max_repeated).withColumnRenamed("carried", "doc_id").drop("gone")
