@@ -149,3 +149,16 @@ def judge_documents(documents: DataFrame, min_words: int = 10, max_repeated: int
     whatever their ``doc_id``.  Null hosts count as one host.
     """
     return _judged(documents, F.col("doc_id"), min_words, max_repeated).withColumnRenamed("carried", "doc_id").drop("gone")
+
+
+def clean_documents(documents: DataFrame, min_words: int = 10, max_repeated: int = 20) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, each ``text`` without its host's boilerplate lines.
+
+    All columns stay.  The first text with a boilerplate line keeps that line.
+    """
+    kept = _judged(documents, F.struct("*"), min_words, max_repeated).filter("kept")
+    # As a generated column the lines are split once, not once for each line taken from them.
+    split = kept.select("carried", "gone", F.explode(F.array(F.split("carried.text", "\n"))).alias("lines"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("carried.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return split.select(F.col("carried").withField("text", text).alias("row")).select("row.*")
