@@ -120,7 +120,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, broadcast_r
     wanted = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     # A short list of ids spares a shuffle of all texts; a longer one is joined by shuffling.
     ids = F.broadcast(wanted) if wanted.count() <= broadcast_rows else wanted
-    texts = kept(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+    texts = kept(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -297,3 +297,22 @@ def near_duplicates(documents: DataFrame, percent: int = 80, miss: float = 1e-6)
     result = described.join(joined, "set_id", "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_first(documents: DataFrame, percent: int = 80, miss: float = 1e-6) -> DataFrame:
+    """One whole row of each group of near duplicates, that with the smallest ``doc_id``; all columns stay.
+
+    Texts are grouped by what they say, so rows may share a ``doc_id`` or have
+    none.  Rows with equal texts are one document.  Texts without words are one
+    only if their ``doc_id`` is equal too.
+    """
+    text = F.coalesce("text", F.lit(""))
+    worded = F.length(F.btrim(text, F.lit("\t\n\x0b\f\r "))) > 0
+    key = F.when(worded, F.xxhash64(text)).otherwise(F.xxhash64(text, "doc_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), percent, miss)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    texts = documents.select(key.alias("key"), order.alias("order")).groupBy("key").agg(F.min("order").alias("order"))
+    first = texts.join(groups, "key").groupBy("component_id").agg(F.min(F.struct("order", "key"))["key"].alias("key"))
+    rows = documents.select(key.alias("key"), order.alias("order"), F.struct("*").alias("row"))
+    return rows.join(first, "key", "left_semi").groupBy("key").agg(F.min_by("row", "order").alias("row")).select("row.*")
