@@ -109,7 +109,8 @@ class Benchmark:
             item_id, item = self.items[owner]
             # Every match lies within runs of shared seeds; a mark between two runs keeps them apart.
             covered = np.unique((np.array(places)[:, None] + np.arange(SEED)).ravel())
-            if len(np.intersect1d(words[covered], item)) < coverage * len(np.unique(item)) / 2:
+            # No more of the item can be marked than the places whose word occurs there.
+            if np.isin(item, words[covered]).sum() < coverage * len(item):
                 continue
             gaps = np.flatnonzero(np.diff(covered) > 1) + 1
             part = np.insert(words[covered], gaps, np.arange(len(gaps), dtype=np.uint64) * np.uint64(2) + np.uint64(2**63))
