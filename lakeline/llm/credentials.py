@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeline.llm.sampling import bounded_sample
+from lakeline.llm.components import kept
 from lakeline.llm.words import Memo
 
 KINDS = ("assign", "access", "hex", "format")
@@ -162,30 +164,61 @@ class CredentialFinder(Memo):
 def _examples(text: str) -> tuple[list[str], list[str]]:
     """Credential values and other long tokens of a text."""
     spans = known_spans(text)
-    values = [m[2] for m in _ASSIGN.finditer(text) if len(m[2]) >= 12] + [text[s:e] for s, kind, e in spans if kind]
+    values = [m[2] for m in _ASSIGN.finditer(text) if len(m[2]) >= 12] if any(kind == 0 for _, kind, _ in spans) else []
+    values += [text[s:e] for s, kind, e in spans if kind]
     ordinary = [m[0] for m in _CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e in spans)]
-    return values[:20], ordinary[:5]
+    return values, ordinary
 
 
-def train_finder(documents: DataFrame, documents_read: int = 20_000, examples: int = 500) -> CredentialFinder:
-    """Infer both automata from a sample of ``documents_read`` documents.
+class SmallestHashes:
+    """The ``most`` different tokens with the smallest hashes of all that were added."""
 
-    At most ``examples`` labelled credentials and as many ordinary tokens are
-    used; if the sample has no credential, only known notations are found.
+    def __init__(self, most: int):
+        self.most, self.bound = most, 1 << 63
+        self.places: dict[str, int] = {}
+
+    def add(self, tokens: list[str]) -> None:
+        for token in tokens:
+            place = xxhash.xxh3_64_intdigest(token) >> 1
+            if place < self.bound:
+                self.places[token] = place
+        if len(self.places) > 2 * self.most:
+            self.cut()
+
+    def cut(self) -> list[tuple[str, int]]:
+        """Drop what is not among the smallest; return the rest."""
+        smallest = sorted(self.places.items(), key=lambda x: x[1])[: self.most]
+        if len(smallest) == self.most:
+            self.bound = smallest[-1][1] + 1
+        self.places = dict(smallest)
+        return smallest
+
+
+def train_finder(documents: DataFrame, examples: int = 500, longest: int = 256) -> CredentialFinder:
+    """Infer both automata from the tokens of all documents.
+
+    Of the different labelled credentials, and of the ordinary tokens, those
+    with the ``examples`` smallest hashes are used, wherever they stand; tokens of
+    more than ``longest`` characters are left out.  If no document has a
+    labelled credential, only known notations are found.
     """
 
-    @F.pandas_udf("values array<string>, ordinary array<string>")
-    def extract(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_examples(t) for t in texts], columns=["values", "ordinary"])
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        smallest = SmallestHashes(examples), SmallestHashes(examples)
+        for batch in batches:
+            for text in batch["text"]:
+                for some, tokens in zip(smallest, _examples(text)):
+                    some.add([t for t in tokens if len(t) <= longest])
+        rows = [(kind, *row) for kind, some in enumerate(smallest) for row in some.cut()]
+        yield pd.DataFrame(rows, columns=["kind", "token", "place"])
 
-    sample = bounded_sample(documents.select("doc_id", "text"), documents_read)
-    found = sample.select(extract(F.coalesce("text", F.lit(""))).alias("x")).select("x.*")
+    found = kept(documents.select("text").filter("text is not null").mapInPandas(sample, "kind int, token string, place long"))
 
-    def take(column: str) -> list[str]:
-        tokens = found.select(F.explode(column).alias("token")).filter("length(token) <= 256").distinct()
-        return sorted(r.token for r in tokens.orderBy(F.xxhash64("token")).limit(examples).collect())
+    def take(kind: int) -> list[str]:
+        tokens = found.filter(F.col("kind") == kind).select("place", "token").distinct()
+        return sorted(r.token for r in tokens.orderBy("place", "token").limit(examples).collect())
 
-    return CredentialFinder(take("values"), take("ordinary"))
+    return CredentialFinder(take(0), take(1))
 
 
 def find_credentials(documents: DataFrame, finder: CredentialFinder) -> DataFrame:
