@@ -8,6 +8,7 @@ words are mostly marked has leaked, even if its parts stand in another order.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,12 @@ from lakeline.llm.words import Memo, hash_windows, split_words
 
 SEED = 4
 FOUND = "doc_id long, item_id long, coverage double, longest int"
-_PUNCTUATION = re.compile(r"[\W_]+")
+# Thai, Lao, Myanmar, Khmer, Japanese and Chinese: scripts without spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+# Vowel signs and tone marks of these scripts are no punctuation.
+_MARKS = "".join(c for c in map(chr, range(0x0E00, 0x1800)) if _CHARACTER.match(c) and unicodedata.category(c)[0] == "M")
+_PUNCTUATION = re.compile(rf"(?:[^\w{_MARKS}]|_)+")
 
 
 class _TokenHashes(Memo):
@@ -35,7 +41,12 @@ _TOKENS = _TokenHashes()
 
 
 def tokens(text: str | None) -> np.ndarray:
-    """Hashes of a text's words, case and punctuation aside."""
+    """Hashes of a text's words, case and punctuation aside.
+
+    In scripts without spaces every character is a word.
+    """
+    if text and not text.isascii():
+        text = _CHARACTER.sub(r" \g<0> ", text)
     words = split_words(text)
     hashes = np.fromiter(map(_TOKENS.__getitem__, words), np.uint64, len(words))
     return hashes[hashes != 0]
@@ -83,7 +94,14 @@ class Benchmark:
     """Items of a benchmark, with the runs of words that any match with them contains."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, t) for i, t in ((i, tokens(text)) for i, text in items) if len(t) >= SEED]
+        found = [(i, tokens(text)) for i, text in items]
+        self.items = [(i, t) for i, t in found if len(t) >= SEED]
+        # Shorter items have no seed; they are looked up as a whole.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, t in found:
+            if 0 < len(t) < SEED:
+                self.short.setdefault(len(t), {}).setdefault(int(hash_windows(t, len(t))[0]), []).append(i)
+        self.short_keys = {width: np.fromiter(whole, np.uint64, len(whole)) for width, whole in self.short.items()}
         seeds = [hash_windows(t, SEED) for _, t in self.items]
         owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         found = np.concatenate([*seeds, np.empty(0, np.uint64)])
@@ -95,6 +113,9 @@ class Benchmark:
     def leaks(self, text: str | None, coverage: float) -> Iterator[tuple[int, float, int]]:
         """Items of which at least ``coverage`` is in the text, with that share and the longest run."""
         words = tokens(text)
+        for width, keys in self.short_keys.items():
+            for key in keys[np.isin(keys, hash_windows(words, width))].tolist():
+                yield from ((item_id, 1.0, width) for item_id in dict.fromkeys(self.short[width][key]))
         windows = hash_windows(words, SEED)
         near = np.flatnonzero(self.filter[windows & np.uint64((1 << 20) - 1)])
         if not len(near) or not len(self.seeds):
@@ -124,7 +145,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.5
 
     ``coverage`` is the least share of the item's words in runs of four or more
     that the document shares, each word counted once.  Case and punctuation
-    don't matter.  Items of fewer than four words and null texts match nothing.
+    don't matter.  In scripts without spaces every character counts as a word.
+    Items of fewer than four words must occur whole; those without words and
+    null texts match nothing.
     The benchmark is broadcast in blocks of about ``block_bytes`` of text, each
     compared with all documents.
     """
