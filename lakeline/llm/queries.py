@@ -19,7 +19,9 @@ from lakeline.llm import (
     decontamination,
     html_text,
     near_duplicates,
+    phrases,
     quality,
+    repeated_lines,
     repeated_passages,
     sharding,
     token_counts,
@@ -110,3 +112,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").filter(~held_out)
     scored = toxicity.score_documents(documents, toxicity.train_classifier(documents, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that an earlier document holds."""
+    cleaned = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
