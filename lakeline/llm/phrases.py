@@ -28,7 +28,7 @@ from lakeline.llm.batches import by_size, values
 from lakeline.llm.components import kept
 from lakeline.sources.lakehouse import shared_root
 
-BLOCK = 1 << 24  # bytes of text in a block, about
+BLOCK = 1 << 22  # bytes of text in a block, about
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text has this byte
 _PIECES = bytes(BREAK[0] if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 _RELATION = "block long, lang string, places binary, phrases array<struct<phrase:string,n:int>>"
@@ -60,17 +60,16 @@ def _row(block: int, lang: str, places: np.ndarray, phrases: pa.Array, counts: n
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The occurrences of single words, in blocks of one language."""
     block = TaskContext.get().partitionId() << 32
-    for batch in by_size(batches, "text", BLOCK):
-        texts: dict[str, list[bytes]] = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), values(batch, "text")):
-            texts.setdefault(lang, []).append(text)
-        for lang, own in texts.items():
-            words = BREAK.join(own).lower().translate(_PIECES).replace(BREAK, b" " + BREAK + b" ").split()
+    for batch in batches:
+        langs = batch.column("lang")
+        alike = (batch.filter(pc.equal(langs, lang)) for lang in langs.unique())
+        for part in by_size(alike, "text", BLOCK):
+            words = BREAK.join(values(part, "text")).lower().translate(_PIECES).replace(BREAK, b" " + BREAK + b" ").split()
             numbers = _Numbers({BREAK: 0})
             places = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) - 1
             if len(numbers) > 1:
                 found = pa.array(list(numbers)[1:], pa.binary()).cast(pa.string())
-                yield _row(block, lang, places, found, np.bincount(places[places >= 0]))
+                yield _row(block, part.column("lang")[0].as_py(), places, found, np.bincount(places[places >= 0]))
                 block += 1
 
 
