@@ -9,7 +9,9 @@ are extended further.
 The relation is kept in blocks of documents, as one array of phrase numbers per
 block.  A block tells the corpus each of its phrases once, with a count, and
 learns which of them are frequent, so a common phrase costs a row per block
-instead of one per occurrence.
+instead of one per occurrence.  A frequent phrase is named by the first block and
+number that it has; longer phrases are pairs of such names, and no text travels
+after the single words.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ from lakeline.sources.lakehouse import shared_root
 BLOCK = 1 << 22  # bytes of text in a block, about
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text has this byte
 _PIECES = bytes(BREAK[0] if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-_RELATION = "block long, lang string, places binary, phrases array<struct<phrase:string,n:int>>"
-_PHRASE = pa.struct([("phrase", pa.string()), ("n", pa.int32())])
-_SCHEMA = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("phrases", pa.list_(_PHRASE))])
+NUMBER_BITS, BLOCK_BITS = 26, 13  # of a phrase in its block, and of a block in its task
+_WORDS = "block long, lang string, places binary, phrases array<struct<phrase:string,n:int>>"
+_PAIRS = "block long, places binary, phrases array<struct<first:long,last:long,n:int>>"
 
 
 class _Numbers(dict):
@@ -44,22 +46,18 @@ class _Numbers(dict):
         return number
 
 
-def _row(block: int, lang: str, places: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    listed = pa.StructArray.from_arrays([phrases, pa.array(counts, pa.int32())], fields=list(_PHRASE))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([block]),
-            pa.array([lang]),
-            pa.array([places.astype("<i4").tobytes()], pa.binary()),
-            pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed),
-        ],
-        schema=_SCHEMA,
-    )
+def _row(block: int, places: np.ndarray, **phrases: pa.Array) -> dict[str, pa.Array]:
+    listed = pa.StructArray.from_arrays(list(phrases.values()), names=list(phrases))
+    return {
+        "block": pa.array([block], pa.int64()),
+        "places": pa.array([places.astype("<i4").tobytes()], pa.binary()),
+        "phrases": pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed),
+    }
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The occurrences of single words, in blocks of one language."""
-    block = TaskContext.get().partitionId() << 32
+    block = TaskContext.get().partitionId() << BLOCK_BITS
     for batch in batches:
         langs = batch.column("lang")
         alike = (batch.filter(pc.equal(langs, lang)) for lang in langs.unique())
@@ -69,7 +67,8 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) - 1
             if len(numbers) > 1:
                 found = pa.array(list(numbers)[1:], pa.binary()).cast(pa.string())
-                yield _row(block, part.column("lang")[0].as_py(), places, found, np.bincount(places[places >= 0]))
+                row = _row(block, places, phrase=found, n=pa.array(np.bincount(places[places >= 0]), pa.int32()))
+                yield pa.RecordBatch.from_pydict({"block": row.pop("block"), "lang": part.column("lang")[:1]} | row)
                 block += 1
 
 
@@ -77,21 +76,21 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences one word longer, where frequent phrases start at a word and at the next."""
     for batch in batches:
         for row in range(batch.num_rows):
-            block, lang, places = (batch.column(c)[row] for c in ("block", "lang", "places"))
             frequent = batch.column("frequent")[row].values
-            phrases = frequent.field("phrase")
-            ends = pa.array([p.rpartition(" ")[2] for p in phrases.to_pylist()], pa.string())
-            places = np.frombuffer(places.as_buffer(), "<i4")
-            numbers = np.full(max(int(places.max()), int(pc.max(frequent.field("number")).as_py())) + 2, -1, np.int64)
-            numbers[frequent.field("number").to_numpy()] = np.arange(len(phrases))
+            known, names = frequent.field("number").to_numpy(), frequent.field("name").to_numpy()
+            places = np.frombuffer(batch.column("places")[row].as_buffer(), "<i4")
+            numbers = np.full(max(places.max(), known.max()) + 2, -1, np.int64)
+            numbers[known] = np.arange(len(known))
             places = numbers[places]  # -1, no phrase, reads the last number, which is -1 too
             both = (places[:-1] >= 0) & (places[1:] >= 0)
             if both.any():
                 pairs, found, counts = np.unique(places[:-1][both] << 32 | places[1:][both], return_inverse=True, return_counts=True)
                 longer = np.full(len(both), -1, np.int32)
                 longer[both] = found
-                joined = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), ends.take(pa.array(pairs & 0xFFFFFFFF)), " ")
-                yield _row(block.as_py(), lang.as_py(), longer, joined, counts)
+                first, last = names[pairs >> 32], names[pairs & 0xFFFFFFFF]
+                yield pa.RecordBatch.from_pydict(
+                    _row(batch.column("block")[row].as_py(), longer, first=pa.array(first), last=pa.array(last), n=pa.array(counts, pa.int32()))
+                )
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -107,20 +106,31 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int) -> tuple[Da
     """
     folder = f"{shared_root(documents.sparkSession)}/phrases-{uuid.uuid4().hex}"
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = _stored(texts.mapInArrow(_words, _RELATION), f"{folder}/occurrences-1")
+    relation = _stored(texts.mapInArrow(_words, _WORDS), f"{folder}/occurrences-1")
     sizes = relation.groupBy("lang").agg(F.sum(F.aggregate("phrases", F.lit(0).cast("long"), lambda s, p: s + p["n"])).alias("n"))
-    counts = None
+    counts = shorter = None
     for words in range(1, longest + 1):
-        listed = relation.select("lang", "block", F.posexplode("phrases").alias("number", "x")).select("lang", "block", "number", "x.*")
-        everywhere = F.sum("n").over(Window.partitionBy("phrase", "lang"))
-        frequent = _stored(listed.withColumn("f", everywhere).filter(F.col("f") >= least).drop("n"), f"{folder}/frequent-{words}")
-        counted = frequent.select("lang", "phrase", F.lit(words).alias("words"), "f").distinct()
-        counts = counts.unionAll(counted) if counts else counted
+        parts = ["phrase", "lang"] if words == 1 else ["first", "last"]
+        listed = relation.select("block", *parts[1:] * (words == 1), F.posexplode("phrases").alias("number", "x")).select("*", "x.*").drop("x")
+        name = F.shiftleft("block", NUMBER_BITS).bitwiseOR(F.col("number"))
+        alike = Window.partitionBy(*parts)
+        counted = listed.withColumns({"f": F.sum("n").over(alike), "name": F.min(name).over(alike)}).filter(F.col("f") >= least)
+        # One row of each phrase says what it is; the others only tell their blocks its name.
+        own = F.col("name") == name
+        frequent = _stored(counted.select("block", "number", "name", *[F.when(own, F.col(c)).alias(c) for c in (*parts, "f")]), f"{folder}/frequent-{words}")
+        named = frequent.filter("f is not null").select("name", *parts, "f")
+        if words > 1:
+            begin = shorter.select(F.col("name").alias("first"), "lang", F.col("phrase").alias("begin"))
+            end = shorter.select(F.col("name").alias("last"), F.substring_index("phrase", " ", -1).alias("end"))
+            named = named.join(begin, "first").join(end, "last").withColumn("phrase", F.concat_ws(" ", "begin", "end"))
+        shorter = kept(named.select("name", "lang", "phrase", "f"))
+        found = shorter.select("lang", "phrase", F.lit(words).alias("words"), "f")
+        counts = counts.unionAll(found) if counts else found
         if words < longest:
-            known = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "phrase")).alias("frequent"))
-            candidates = relation.select("block", "lang", "places").join(known, "block")
-            relation = _stored(candidates.mapInArrow(_longer, _RELATION), f"{folder}/occurrences-{words + 1}")
-    return kept(counts), sizes
+            known = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "name")).alias("frequent"))
+            candidates = relation.select("block", "places").join(known, "block")
+            relation = _stored(candidates.mapInArrow(_longer, _PAIRS), f"{folder}/occurrences-{words + 1}")
+    return counts, sizes
 
 
 def _span(words, start, length):
