@@ -100,22 +100,30 @@ def _host_texts(documents: DataFrame) -> DataFrame:
     return rows.groupBy("host", "text_id").agg(F.first("lines").alias("lines"), F.min("doc_id").alias("doc_id"))
 
 
-def boilerplate_lines(documents: DataFrame, least: int = 5, least_alike: int = 21) -> DataFrame:
-    """``host`` and ``line`` hashes of lines that at least ``least`` different texts of one host hold.
-
-    Lines that differ in their digits count as one where ``least_alike`` texts
-    hold them.  The limits are the same for hosts of any size: a notice does not
-    become part of the text because its host has many other pages.
+def boilerplate_lines(documents: DataFrame, least: int = 5, least_alike: int = 21, short: int = 4) -> DataFrame:
+    """``host`` and ``line`` hashes of lines that many different texts of one host hold.
+
+    That is as many as the square root of the host's texts, ``least`` at least.
+    Chance repeats of an ordinary line grow with the host and would pass a fixed
+    limit at some size, while a notice on one page in a hundred would fail a
+    limit in proportion on most hosts.  Lines of fewer than ``short`` words, which
+    repeat by chance soonest, need twice as many texts.  Lines that differ in their
+    digits count as one where ``least_alike`` texts hold them.
     ``first_text`` is the text with the line that has the smallest ``doc_id``.
     """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
+    sizes = documents.select(*_keys()).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    named = F.flatten(F.transform("lines", lambda x: F.transform(x["forms"], lambda form: F.struct(form.alias("line"), (x["words"] < short).alias("short")))))
+    limit = F.greatest(F.when(F.col("line") % 2 == 0, least).otherwise(least_alike), F.sqrt("texts")) * F.when(F.col("short"), 2).otherwise(1)
     return (
         _host_texts(documents)
-        .select("host", order.alias("text"), F.explode(F.array_distinct(F.flatten("lines.forms"))).alias("line"))
-        .groupBy("host", "line")
+        .select("host", order.alias("text"), F.inline(F.array_distinct(named)))
+        .groupBy("host", "line", "short")
         .agg(F.count(F.lit(1)).alias("n"), F.min("text")["text_id"].alias("first_text"))
-        .filter(F.col("n") >= F.when(F.col("line") % 2 == 0, least).otherwise(least_alike))
-        .drop("n")
+        .filter(F.col("n") >= least)
+        .join(sizes, "host")
+        .filter(F.col("n") >= limit)
+        .select("host", "line", "first_text")
     )
 
 
@@ -156,9 +164,11 @@ def clean_documents(documents: DataFrame, min_words: int = 10, max_repeated: int
 
     All columns stay.  The first text with a boilerplate line keeps that line.
     """
-    kept = _judged(documents, F.struct("*"), min_words, max_repeated).filter("kept")
+    # The verdict is found on hashes; each row is then met once by what was found for its text.
+    kept = _judged(documents, F.struct(*_keys()), min_words, max_repeated).filter("kept").select("carried.*", "gone")
+    rows = documents.select(F.struct("*").alias("row"), *_keys()).join(kept.dropDuplicates(["host", "text_id"]), ["host", "text_id"])
     # As a generated column the lines are split once, not once for each line taken from them.
-    split = kept.select("carried", "gone", F.explode(F.array(F.split("carried.text", "\n"))).alias("lines"))
+    split = rows.select("row", "gone", F.explode(F.array(F.split("row.text", "\n"))).alias("lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("carried.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
-    return split.select(F.col("carried").withField("text", text).alias("row")).select("row.*")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -20,7 +20,7 @@ class Memo(dict):
     number nor the length of a corpus's words moves the memory needed.
     """
 
-    most = 1 << 20
+    most = 1 << 19
     longest = 64
 
     def compute(self, key):
@@ -35,14 +35,6 @@ class Memo(dict):
         return value
 
 
-class _WordHashes(Memo):
-    def compute(self, key: bytes) -> int:
-        return xxhash.xxh3_64_intdigest(key)
-
-
-_HASHES = _WordHashes()
-
-
 def split_words(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8; none for a null text."""
     return text.encode().split() if text else []
@@ -50,7 +42,7 @@ def split_words(text: str | None) -> list[bytes]:
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same on every machine."""
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
