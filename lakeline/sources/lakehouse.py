@@ -175,6 +175,25 @@ class Lakehouse:
             {"schema": schema.jsonValue(), "path": path, "partition_by": list(partition_by or []), "places": places},
         )
 
+    # ----------------------------------------------------------- publications
+    def draft(self, publication: str, table: str, df: DataFrame) -> dict[str, dict]:
+        """Write a table of a publication aside; nobody reads it until it is published."""
+        path = f"{self.root}/{self.namespace}/_published/{_check_name(publication)}/{_check_name(table)}/{_version_tag()}"
+        df.write.parquet(path)
+        return {table: {"path": path, "schema": df.schema.jsonValue()}}
+
+    def read_draft(self, draft: dict[str, dict], table: str) -> DataFrame:
+        known = draft[table]
+        return self.spark.read.schema(T.StructType.fromJson(known["schema"])).parquet(known["path"])
+
+    def publish(self, publication: str, draft: dict[str, dict]) -> None:
+        """Publish all tables of a draft together: one record names them, and replacing it is one step."""
+        self.record(f"published.{publication}", draft)
+
+    def published(self, publication: str, table: str) -> DataFrame:
+        """The table as last published with the others; later publications do not change what was read."""
+        return self.read_draft(self.recall(f"published.{publication}"), table)
+
     def read(self, layer: str, table: str) -> DataFrame:
         self.exists(layer, table)
         return self.spark.table(self.name(layer, table))
