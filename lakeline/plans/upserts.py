@@ -268,12 +268,12 @@ def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- partitioned Gold
 def refresh_gold_days(lake: Lakehouse, old_silver: DataFrame, new_silver: DataFrame,
                       changed_keys: DataFrame) -> list:
-    """Rewrite only the Gold days touched by ``changed_keys``.
+    """Rewrite only the Gold days whose metrics ``changed_keys`` changed, and return them.
 
     A day is touched when an event of those keys sat on it before the merge or
     sits on it after.  The touched days (bounded by the calendar, not by data
-    volume) are collected, their metrics recomputed from the new Silver, and
-    only their partitions swapped.
+    volume) are collected and their metrics recomputed once from the new Silver.
+    Days whose metrics come out as they were keep their files.
     """
     keys = changed_keys.select("event_id").distinct()
     touched = (
@@ -282,10 +282,16 @@ def refresh_gold_days(lake: Lakehouse, old_silver: DataFrame, new_silver: DataFr
         .distinct()
     )
     days = [r[0] for r in touched.collect()]
-    if days:
-        fresh = daily_metrics(new_silver.where(F.col("event_date").isin(days)))
-        lake.refresh_partitions(fresh, "gold", GOLD_TABLE, "event_date", days)
-    return days
+    if not days:
+        return []
+    touched_table = f"{GOLD_TABLE}_touched"
+    lake.replace(daily_metrics(new_silver.where(F.col("event_date").isin(days))), "gold", touched_table)
+    fresh = lake.read("gold", touched_table)
+    before = lake.read("gold", GOLD_TABLE).where(F.col("event_date").isin(days)).select(*fresh.columns)
+    differing = before.exceptAll(fresh).unionAll(fresh.exceptAll(before)).select("event_date").distinct()
+    changed = sorted(r[0] for r in differing.collect())
+    lake.refresh_partitions(fresh.where(F.col("event_date").isin(changed)), "gold", GOLD_TABLE, "event_date", changed)
+    return changed
 
 
 def gold_partition_refresh(spark: SparkSession, folder: str,
@@ -296,12 +302,12 @@ def gold_partition_refresh(spark: SparkSession, folder: str,
     first, second = raw.where(F.col("_ingested_at") < cut), raw.where(F.col("_ingested_at") >= cut)
     lake = Lakehouse.fresh(spark)
     rebuild_silver(lake, first)
-    silver1 = lake.read("silver", SILVER_TABLE)
+    silver1 = lake.snapshot("silver", SILVER_TABLE)
     lake.ensure_layer("gold", LAYER_COMMENTS["gold"])
     lake.replace(daily_metrics(silver1), "gold", GOLD_TABLE, partition_by=["event_date"])
     batch = validate(second).select(*SILVER_COLUMNS)
-    lake.replace(merge_latest(silver1, batch), "silver", "events_validated_next")
-    silver2 = lake.read("silver", "events_validated_next")
+    lake.replace(merge_latest(silver1, batch), "silver", SILVER_TABLE)
+    silver2 = lake.snapshot("silver", SILVER_TABLE)
     refresh_gold_days(lake, silver1, silver2, batch)
     return lake.read("gold", GOLD_TABLE).select(*daily_metrics(silver1).columns)
 

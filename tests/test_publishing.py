@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.metrics import daily_metrics
 from lakeline.operators.typing import require, typed_projection
-from lakeline.plans import forecasting, medallion, monitoring, publishing
+from lakeline.plans import forecasting, medallion, monitoring, publishing, upserts
 from lakeline.sources import Lakehouse, read_input
 
 
@@ -94,6 +94,22 @@ def test_withdrawal_equals_a_rebuild_without_the_files(spark, odd):
     assert publishing.withdraw_files(lake, files).isEmpty()
 
 
+def test_days_with_equal_metrics_keep_their_files(spark):
+    columns = "event_id bigint, event_date date, amount decimal(18,2), region_code string, _ingested_at timestamp, _source string"
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    row = lambda key, day, amount, source="a": (key, dt.date(2024, 4, day), Decimal(amount), "EU", at, source)
+    old = spark.createDataFrame([row(1, 1, 5), row(2, 2, 5), row(3, 3, 5)], columns)
+    new = spark.createDataFrame([row(1, 1, 5, "b"), row(2, 2, 6), row(3, 4, 5)], columns)
+    lake = Lakehouse.fresh(spark)
+    lake.replace(daily_metrics(old), "gold", medallion.GOLD_TABLE, partition_by=["event_date"])
+    places = lambda: lake.recall(f"gold.{medallion.GOLD_TABLE}")["places"]
+    before = places()
+    assert [d.day for d in upserts.refresh_gold_days(lake, old, new, new)] == [2, 3, 4]
+    after = places()
+    assert after["2024-04-01"] == before["2024-04-01"] and after["2024-04-02"] != before["2024-04-02"]
+    assert set(after) == {"2024-04-01", "2024-04-02", "2024-04-04"} and same(lake.read("gold", medallion.GOLD_TABLE), daily_metrics(new))
+
+
 def test_every_delivery_is_held_back_or_available(spark, odd):
     lake = Lakehouse.fresh(spark)
     raw, lines = medallion.raw_deliveries(spark, odd), read_input(spark, odd, "json_landing")
