@@ -103,7 +103,7 @@ def _host_texts(documents: DataFrame) -> DataFrame:
 def boilerplate_lines(documents: DataFrame, least: int = 5, least_alike: int = 21, short: int = 4) -> DataFrame:
     """``host`` and ``line`` hashes of lines that many different texts of one host hold.
 
-    That is as many as the square root of the host's texts, ``least`` at least.
+    That is as many as the square root of half the host's texts, ``least`` at least.
     Chance repeats of an ordinary line grow with the host and would pass a fixed
     limit at some size, while a notice on one page in a hundred would fail a
     limit in proportion on most hosts.  Lines of fewer than ``short`` words, which
@@ -114,7 +114,7 @@ def boilerplate_lines(documents: DataFrame, least: int = 5, least_alike: int = 2
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")
     sizes = documents.select(*_keys()).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     named = F.flatten(F.transform("lines", lambda x: F.transform(x["forms"], lambda form: F.struct(form.alias("line"), (x["words"] < short).alias("short")))))
-    limit = F.greatest(F.when(F.col("line") % 2 == 0, least).otherwise(least_alike), F.sqrt("texts")) * F.when(F.col("short"), 2).otherwise(1)
+    limit = F.greatest(F.when(F.col("line") % 2 == 0, least).otherwise(least_alike), F.sqrt(F.col("texts") / 2)) * F.when(F.col("short"), 2).otherwise(1)
     return (
         _host_texts(documents)
         .select("host", order.alias("text"), F.inline(F.array_distinct(named)))
