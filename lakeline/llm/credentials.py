@@ -141,7 +141,7 @@ class FormatAutomaton:
 class CredentialFinder(Memo):
     """Finds the spans of credentials; as a mapping, tells whether a token has a credential's format."""
 
-    def __init__(self, credentials: list[str], ordinary: list[str], margin: float = 1.0):
+    def __init__(self, credentials: list[str], ordinary: list[str], margin: float = 0.5):
         super().__init__()
         self.margin = margin
         self.formats = FormatAutomaton(credentials) if credentials else None
