@@ -69,11 +69,14 @@ def latest_raw(raw: DataFrame) -> DataFrame:
 
 
 def merge_built_silver(lake: Lakehouse, raw: DataFrame) -> str:
-    """Reset Silver to empty, then merge the ranked, typed rows into it."""
+    """Reset Silver to empty, then merge the ranked, typed rows into it.
+
+    The ranked rows are written once, as the merge reads them several times.
+    """
     lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
     lake.reset("silver", SILVER_TABLE, SILVER_SCHEMA)
-    source = latest_raw(raw).select(*SILVER_COLUMNS)
-    merged = upsert_newer(lake.read("silver", SILVER_TABLE), source)
+    lake.replace(latest_raw(raw).select(*SILVER_COLUMNS), "silver", f"{SILVER_TABLE}_incoming")
+    merged = upsert_newer(lake.read("silver", SILVER_TABLE), lake.snapshot("silver", f"{SILVER_TABLE}_incoming"))
     return lake.replace(merged, "silver", SILVER_TABLE)
 
 

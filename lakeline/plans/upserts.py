@@ -34,6 +34,7 @@ from lakeline.plans.medallion import (
     validate,
 )
 from lakeline.sources import Lakehouse, read_input
+from lakeline.sources.buckets import merge_by_key, store_by_key
 
 BATCHES_TABLE = "merged_batches"
 
@@ -44,14 +45,12 @@ def snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_snapshot(lake: Lakehouse, snap: DataFrame) -> str:
     lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
-    return lake.replace(snap, "silver", SILVER_TABLE)
+    return store_by_key(lake, snap, "silver", SILVER_TABLE)
 
 
-def upsert_silver(lake: Lakehouse, batch: DataFrame) -> str:
+def upsert_silver(lake: Lakehouse, batch: DataFrame) -> None:
     """Validate a raw batch and merge it into the existing Silver table."""
-    target = lake.read("silver", SILVER_TABLE)
-    merged = upsert_newer(target, validate(batch).select(*SILVER_COLUMNS))
-    return lake.replace(merged, "silver", SILVER_TABLE)
+    merge_by_key(lake, validate(batch).select(*SILVER_COLUMNS), "silver", SILVER_TABLE, upsert_newer)
 
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +141,7 @@ def maintain_silver(
     Batches are the UTC calendar days of ``_ingested_at``, taken in ascending
     order.  Pending batches are merged in commits of up to
     ``batches_per_commit`` consecutive days (``1`` merges strictly one day per
-    commit).  Every commit writes a new Silver version and then records its
+    commit).  Every commit rewrites the Silver buckets it has events in and then records its
     days and their deliveries in ``merged_batches``, so a job stopped at any
     point resumes with the first day not recorded.  A day that has grown since
     is merged again; that changes nothing but for its new rows, because the
@@ -150,7 +149,7 @@ def maintain_silver(
     """
     lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
     if not lake.exists("silver", SILVER_TABLE):
-        lake.reset("silver", SILVER_TABLE, SILVER_SCHEMA)
+        store_by_key(lake, lake.spark.createDataFrame([], SILVER_SCHEMA), "silver", SILVER_TABLE)
     if not lake.exists("silver", BATCHES_TABLE):
         lake.reset("silver", BATCHES_TABLE, "landing_date date, deliveries bigint, merged_at timestamp")
     days = raw.groupBy(utc_date("_ingested_at").alias("landing_date")).agg(F.count(F.lit(1)).alias("deliveries"))
@@ -170,7 +169,7 @@ def maintain_silver(
         in_range = (F.col("_ingested_at") >= F.lit(lo)) & (F.col("_ingested_at") < F.lit(hi))
         batch = raw.where(in_range & utc_date("_ingested_at").isin(chunk))
         incoming = validate(batch).select(*SILVER_COLUMNS)
-        lake.replace(merge_latest(lake.snapshot("silver", SILVER_TABLE), incoming), "silver", SILVER_TABLE)
+        merge_by_key(lake, incoming, "silver", SILVER_TABLE, merge_latest)
         record = lake.spark.createDataFrame(
             [(d, sizes[d], dt.datetime.now(dt.timezone.utc)) for d in chunk],
             "landing_date date, deliveries bigint, merged_at timestamp",
@@ -301,12 +300,12 @@ def gold_partition_refresh(spark: SparkSession, folder: str,
     cut = F.lit(cutoff).cast("timestamp")
     first, second = raw.where(F.col("_ingested_at") < cut), raw.where(F.col("_ingested_at") >= cut)
     lake = Lakehouse.fresh(spark)
-    rebuild_silver(lake, first)
+    lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
+    store_by_key(lake, validate(first).select(*SILVER_COLUMNS), "silver", SILVER_TABLE)
     silver1 = lake.snapshot("silver", SILVER_TABLE)
     lake.ensure_layer("gold", LAYER_COMMENTS["gold"])
     lake.replace(daily_metrics(silver1), "gold", GOLD_TABLE, partition_by=["event_date"])
-    batch = validate(second).select(*SILVER_COLUMNS)
-    lake.replace(merge_latest(silver1, batch), "silver", SILVER_TABLE)
+    batch = merge_by_key(lake, validate(second).select(*SILVER_COLUMNS), "silver", SILVER_TABLE, merge_latest)
     silver2 = lake.snapshot("silver", SILVER_TABLE)
     refresh_gold_days(lake, silver1, silver2, batch)
     return lake.read("gold", GOLD_TABLE).select(*daily_metrics(silver1).columns)

@@ -169,10 +169,12 @@ class Lakehouse:
             stream.close()
 
     def _record_table(self, layer: str, table: str, schema: T.StructType, path: str,
-                      partition_by: Sequence[str] | None = None, places: dict[str, str] | None = None) -> None:
+                      partition_by: Sequence[str] | None = None, places: dict[str, str] | None = None,
+                      details: dict | None = None) -> None:
         self.record(
             f"{layer}.{table}",
-            {"schema": schema.jsonValue(), "path": path, "partition_by": list(partition_by or []), "places": places},
+            {"schema": schema.jsonValue(), "path": path, "partition_by": list(partition_by or []), "places": places}
+            | (details or {}),
         )
 
     # ----------------------------------------------------------- publications
@@ -195,9 +197,22 @@ class Lakehouse:
         return self.read_draft(self.recall(f"published.{publication}"), table)
 
     def read(self, layer: str, table: str) -> DataFrame:
+        """The table's current content.  One stored by key is read by its record, so a merge is seen whole or not at all."""
         self.exists(layer, table)
+        known = self.recall(f"{layer}.{table}")
+        if known is not None and "buckets" in known:
+            return self.read_version(known)
         return self.spark.table(self.name(layer, table))
 
+    def read_version(self, known: dict, buckets: Iterable[int] | None = None) -> DataFrame:
+        """A version of a table stored by key, as its record described it; only some ``buckets`` if given."""
+        schema = T.StructType([f for f in T.StructType.fromJson(known["schema"]) if f.name not in known["partition_by"]])
+        wanted = None if buckets is None else {str(b) for b in buckets}
+        places = [place for b, place in known["places"].items() if wanted is None or b in wanted]
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*places)
+
     def location(self, layer: str, table: str) -> str:
         """The folder the table currently points at."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
@@ -205,6 +220,9 @@ class Lakehouse:
 
     def snapshot(self, layer: str, table: str) -> DataFrame:
         """The table's current version, pinned: later replaces do not change it."""
+        known = self.recall(f"{layer}.{table}")
+        if known is not None and "buckets" in known:
+            return self.read_version(known)
         return self.spark.read.schema(self.read(layer, table).schema).parquet(self.location(layer, table))
 
     def checkpoint_folder(self, name: str) -> str:
@@ -242,12 +260,14 @@ class Lakehouse:
         layer: str,
         table: str,
         partition_by: Sequence[str] | None = None,
+        details: dict | None = None,
     ) -> str:
         """Replace a table's whole content with ``df`` (creating it if absent).
 
         ``df`` may read the table being replaced: the new content is written to
         a fresh version folder before the catalog is repointed.  A changed
         schema re-registers the table; the old files are left untouched.
+        ``details`` are kept in the table's record.
         """
         self.ensure_layer(layer)
         name = self.name(layer, table)
@@ -261,7 +281,7 @@ class Lakehouse:
         writer.save(path)
         places = self._places(path, partition_by[0]) if partition_by and len(partition_by) == 1 else None
         # From here on the new version counts, even if the catalog is never told.
-        self._record_table(layer, table, df.schema, path, partition_by, places)
+        self._record_table(layer, table, df.schema, path, partition_by, places, details)
         if not known or partition_by:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self._register(name, df.schema, path, partition_by, places)

@@ -28,6 +28,7 @@ from lakeline.plans.medallion import (
 )
 from lakeline.plans.upserts import refresh_gold_days
 from lakeline.sources import Lakehouse
+from lakeline.sources.buckets import merge_by_key, store_by_key
 from lakeline.sources.payload import extract
 from lakeline.plans.app_feed import event_instant
 
@@ -103,7 +104,7 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
     spark = lake.spark
     lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
     if not lake.exists("silver", SILVER_TABLE):
-        lake.reset("silver", SILVER_TABLE, SILVER_SCHEMA)
+        store_by_key(lake, spark.createDataFrame([], SILVER_SCHEMA), "silver", SILVER_TABLE)
     if with_gold and not lake.exists("gold", GOLD_TABLE):
         lake.ensure_layer("gold", LAYER_COMMENTS["gold"])
         empty = spark.createDataFrame([], GOLD_SCHEMA)
@@ -115,13 +116,12 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
         # so that Gold days which its events left are still refreshed.
         started = lake.recall(name)
         if started is None or started["batch"] != batch_id:
-            started = {"batch": batch_id, "silver": lake.location("silver", SILVER_TABLE)}
+            started = {"batch": batch_id, "silver": lake.recall(f"silver.{SILVER_TABLE}")}
             lake.record(name, started)
-        before = spark.read.schema(SILVER_SCHEMA).parquet(started["silver"])
-        lake.replace(merge_latest(before, incoming), "silver", SILVER_TABLE)
+        merged = merge_by_key(lake, incoming, "silver", SILVER_TABLE, merge_latest)
         if with_gold:
-            after = lake.snapshot("silver", SILVER_TABLE)
-            refresh_gold_days(lake, before, after, incoming)
+            before = lake.read_version(started["silver"])
+            refresh_gold_days(lake, before, lake.snapshot("silver", SILVER_TABLE), merged)
 
     schema = spark.read.parquet(bronze_path).schema
     stream = read_stream(spark, bronze_path, schema, files_per_trigger)
