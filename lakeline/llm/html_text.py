@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,11 +30,28 @@ _NAME = re.compile(r"[a-z]+")
 _SYMBOLS = re.compile("[©®]")
 
 
+# Elements that a start tag closes if their end tag was left out, and those that it does not look beyond.
+_CELLS, _GROUPS = {"td", "th"}, {"thead", "tbody", "tfoot"}
+_IMPLIED = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "td": _CELLS, "th": _CELLS, "tr": {"tr"}, **dict.fromkeys(_GROUPS, _GROUPS),
+}
+_PASSED = _INLINE | {"address", "div", "p"}
+
+
+class Place(NamedTuple):
+    """An open tag, with the names of all block tags around its text and the innermost of them."""
+
+    tag: str
+    names: frozenset[str]
+    leaf: str
+
+
 @dataclass
 class Block:
-    """A run of text without block tags inside, and the tags and names around it."""
+    """A run of text without block tags inside, and its place in the page."""
 
-    tags: tuple[str, ...]
+    place: Place
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -42,50 +61,76 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into its leaf blocks, in page order."""
+    """Cuts a page into its leaf blocks, in page order.
+
+    Tags share the names of the tags around them, so deep nesting does not make
+    every block copy its whole path.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[Place] = [Place("", frozenset(), "")]
+        self.count: Counter[str] = Counter()
+        self.skipped = 0
         self.blocks: list[Block] = []
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
         if tag not in _INLINE:
             self.fresh = True
-        if tag == "p" and any(t == "p" for t, _ in self.open):
+        if tag == "p" and self.count["p"]:
             self._close("p")
+        if tag in _IMPLIED:
+            self._close_implied(tag)
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            self.open.append((tag, f"{tag} {names.lower()}"))
+            around = self.open[-1]
+            if tag in _INLINE:
+                self.open.append(Place(tag, around.names, around.leaf))
+            else:
+                own = _NAME.findall(" ".join([tag, *(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))]))
+                self.open.append(Place(tag, around.names if around.names.issuperset(own) else around.names.union(own), tag))
+            self.count[tag] += 1
+            self.skipped += tag in _SKIPPED
 
     def handle_startendtag(self, tag, attrs):
         if tag in _VOID:
             self.handle_starttag(tag, attrs)
 
     def _close(self, tag):
-        while self.open:
-            name, _ = self.open.pop()
-            if name == tag:
-                break
+        closed = None
+        while closed != tag:
+            closed = self.open.pop().tag
+            self.count[closed] -= 1
+            self.skipped -= closed in _SKIPPED
+
+    def _close_implied(self, tag):
+        ends = _IMPLIED[tag]
+        if not any(self.count[t] for t in ends):
+            return
+        in_table = tag not in ("li", "dt", "dd")
+        for place in reversed(self.open):
+            if place.tag in ends:
+                return self._close(place.tag)
+            if place.tag == "table" or tag in _CELLS and place.tag == "tr" or not in_table and place.tag not in _PASSED:
+                return
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
             self.fresh = True
-        if any(t == tag for t, _ in self.open):
+        if self.count[tag]:
             self._close(tag)
 
     def handle_data(self, data):
-        if any(t in _SKIPPED for t, _ in self.open):
+        if self.skipped:
             return
         if self.fresh and data.strip():
-            self.blocks.append(Block(tuple(n for t, n in self.open if t not in _INLINE)))
+            self.blocks.append(Block(self.open[-1]))
             self.fresh = False
         if not self.fresh:
             self.blocks[-1].parts.append(data)
-            if any(t == "a" for t, _ in self.open):
+            if self.count["a"]:
                 self.blocks[-1].linked += len(data.strip())
 
 
@@ -98,17 +143,16 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 @lru_cache(1 << 14)
-def _around(tags: tuple[str, ...]) -> tuple[str, ...]:
+def _around(names: frozenset[str], leaf: str) -> tuple[str, ...]:
     """Features of the tags around a block."""
-    names = {f"in {name}" for tag in tags for name in _NAME.findall(tag)}
-    return (*sorted(names), f"leaf {tags[-1].split()[0] if tags else ''}")
+    return (*sorted(f"in {name}" for name in names), f"leaf {leaf}")
 
 
 def describe(blocks: list[Block]) -> list[tuple[str, ...]]:
     """Features of each block: the tags and names around it, and the shape of its text."""
     return [
         (
-            *_around(block.tags),
+            *_around(block.place.names, block.place.leaf),
             f"words {min(7, (block.text.count(' ') + 1).bit_length())}",
             f"linked {min(3, 4 * block.linked // len(block.text))}",
             f"sentence {block.text[-1] in '.!?:;'}",
