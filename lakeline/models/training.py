@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -29,13 +30,12 @@ RUNS_SCHEMA = (
 )
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
-def fit_forest(train: DataFrame, coder, trees: int = 50, depth: int = 4, seed: int = 42) -> PipelineModel:
-    """Fit the forest on coded feature rows; return coding + assembler + forest as one model."""
-    forest = RandomForestRegressor(
+def forest(trees: int = 50, depth: int = 4, seed: int = 42) -> RandomForestRegressor:
+    return RandomForestRegressor(
         featuresCol="features",
         labelCol=LABEL,
         predictionCol="prediction",
@@ -44,8 +44,13 @@ def fit_forest(train: DataFrame, coder, trees: int = 50, depth: int = 4, seed: i
         seed=seed,
         featureSubsetStrategy="all",
     )
-    vec = assembler()
-    fitted = forest.fit(vec.transform(train))
+
+
+def fit_forest(train: DataFrame, coder, trees: int = 50, depth: int = 4, seed: int = 42,
+               features: Sequence[str] = FEATURES) -> PipelineModel:
+    """Fit the forest on coded feature rows; return coding + assembler + forest as one model."""
+    vec = assembler(features)
+    fitted = forest(trees, depth, seed).fit(vec.transform(train))
     return PipelineModel(stages=[coder, code_cast(), vec, fitted])
 
 
@@ -92,7 +97,7 @@ def r2(scored: DataFrame, label: str = LABEL, prediction: str = "prediction", by
     return sums.select(by, "n_rows", "sse", "sst", value.alias("r2"))
 
 
-def run_row(spark: SparkSession, experiment: str, scores: DataFrame, model_path: str,
+def run_row(spark: SparkSession, experiment: str, scores: DataFrame, model_path: str | None,
             run_id: str | None = None, params: dict | None = None) -> DataFrame:
     """One runs-table row from per-split scores."""
     params = params or FOREST_PARAMS
@@ -113,6 +118,6 @@ def run_row(spark: SparkSession, experiment: str, scores: DataFrame, model_path:
         F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
         "train_r2",
         "test_r2",
-        F.lit(model_path).alias("model_path"),
+        F.lit(model_path).cast("string").alias("model_path"),
         F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("started_at"),
     )
