@@ -52,12 +52,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of a number, modulo 2**64."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive word hashes; none if there are fewer."""
+    """A 64-bit hash of every ``width`` consecutive word hashes; none if there are fewer.
+
+    Long windows are hashed by rolling, as a difference of two running sums, so the
+    time does not depend on their width.  Both ways give the same hashes.
+    """
     count = len(hashes) - width + 1
     if count < 1:
         return np.empty(0, np.uint64)
-    mixed = np.zeros(count, np.uint64)
-    for offset in range(width):
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[offset : offset + count]
-    return scramble(mixed)
+    if width <= 16:
+        mixed = np.zeros(count, np.uint64)
+        for offset in range(width):
+            mixed = mixed * np.uint64(_BASE) + hashes[offset : offset + count]
+        return scramble(mixed)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.add.accumulate(hashes * _powers(pow(_BASE, -1, 1 << 64), len(hashes)), out=sums[1:])
+    return scramble((sums[width:] - sums[:count]) * _powers(_BASE, len(hashes))[width - 1 :])
