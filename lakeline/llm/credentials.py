@@ -33,6 +33,8 @@ _SHAPE = str.maketrans(
     {c: s for s, letters in {"0": "0123456789", "a": "abcdef", "z": "ghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters}
 )
 
+_REPEATED = re.compile(r"(.)\1+")
+
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -194,31 +196,69 @@ class SmallestHashes:
         return smallest
 
 
+class EachNotation:
+    """Up to ``each`` tokens of every notation, so that rare ones such as addresses are not drowned by words.
+
+    A notation is the order in which letters, digits and signs follow each other.
+    Tokens are dealt to ``each`` slots of their notation by hash, and the smallest hash
+    takes the slot.  Of all slots, the ``most`` with the smallest hashes are kept.
+    """
+
+    def __init__(self, most: int, each: int = 16):
+        self.most, self.each, self.bound = most, each, 1 << 63
+        self.slots: dict[str, tuple[int, int, str]] = {}
+
+    def add(self, tokens: list[str]) -> None:
+        for token in tokens:
+            place = xxhash.xxh3_64_intdigest(token) >> 1
+            notation = _REPEATED.sub(r"\1", token.translate(_SHAPE).replace("z", "a"))
+            slot = f"{notation} {place % self.each}"
+            held = self.slots.get(slot)
+            order = held[0] if held else xxhash.xxh3_64_intdigest(slot) >> 1
+            if order < self.bound and (held is None or place < held[1]):
+                self.slots[slot] = order, place, token
+        if len(self.slots) > 2 * self.most:
+            self.cut()
+
+    def cut(self) -> list[tuple[str, int, int, str]]:
+        """Drop the slots that are not among the smallest; return the rest."""
+        smallest = sorted(self.slots.items(), key=lambda x: x[1])[: self.most]
+        if len(smallest) == self.most:
+            self.bound = smallest[-1][1][0] + 1
+        self.slots = dict(smallest)
+        return [(slot, *held) for slot, held in smallest]
+
+
 def train_finder(documents: DataFrame, examples: int = 500, longest: int = 256) -> CredentialFinder:
     """Infer both automata from the tokens of all documents.
 
     Of the different labelled credentials, and of the ordinary tokens, those
-    with the ``examples`` smallest hashes are used, wherever they stand; tokens of
-    more than ``longest`` characters are left out.  If no document has a
-    labelled credential, only known notations are found.
+    with the ``examples`` smallest hashes are used, wherever they stand, and as many
+    ordinary ones again that cover all notations; tokens of more than ``longest``
+    characters are left out.  If no document has a labelled credential, only
+    known notations are found.
     """
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        smallest = SmallestHashes(examples), SmallestHashes(examples)
+        labelled, ordinary, notations = SmallestHashes(examples), SmallestHashes(examples), EachNotation(examples)
         for batch in batches:
             for text in batch["text"]:
-                for some, tokens in zip(smallest, _examples(text)):
+                for some, tokens in zip((labelled, ordinary), _examples(text)):
                     some.add([t for t in tokens if len(t) <= longest])
-        rows = [(kind, *row) for kind, some in enumerate(smallest) for row in some.cut()]
-        yield pd.DataFrame(rows, columns=["kind", "token", "place"])
+                    if some is ordinary:
+                        notations.add([t for t in tokens if len(t) <= longest])
+        rows = [(kind, token, place, place, token) for kind, some in enumerate((labelled, ordinary)) for token, place in some.cut()]
+        rows += [(2, *row) for row in notations.cut()]
+        yield pd.DataFrame(rows, columns=["kind", "slot", "slot_place", "place", "token"])
 
-    found = kept(documents.select("text").filter("text is not null").mapInPandas(sample, "kind int, token string, place long"))
+    schema = "kind int, slot string, slot_place long, place long, token string"
+    found = kept(documents.select("text").filter("text is not null").mapInPandas(sample, schema))
 
     def take(kind: int) -> list[str]:
-        tokens = found.filter(F.col("kind") == kind).select("place", "token").distinct()
-        return sorted(r.token for r in tokens.orderBy("place", "token").limit(examples).collect())
+        slots = found.filter(F.col("kind") == kind).groupBy("slot_place", "slot").agg(F.min_by("token", F.struct("place", "token")).alias("token"))
+        return sorted(r.token for r in slots.orderBy("slot_place", "slot").limit(examples).collect())
 
-    return CredentialFinder(take(0), take(1))
+    return CredentialFinder(take(0), sorted({*take(1), *take(2)}))
 
 
 def find_credentials(documents: DataFrame, finder: CredentialFinder) -> DataFrame:
