@@ -46,7 +46,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     documents = _table(spark, folder, "documents")
     encoder = bpe.compile_encoder(documents, _vocabulary("word_bpe_49k.json"))
-    decoded = bpe.decode_documents(bpe.encode_documents(documents, encoder), encoder)
+    decoded = bpe.encode_documents(documents, encoder, decoded=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
