@@ -207,6 +207,12 @@ def gold_region_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(view)
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, each equally often, found in one pass over both."""
+    both = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1))).repartition(*a.columns)
+    return both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+
+
 def bronze_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Run the chain after landing the same batch twice; compare with one landing."""
     raw = raw_deliveries(spark, folder)
@@ -220,9 +226,8 @@ def bronze_replay(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for layer, table in (("bronze", BRONZE_TABLE), ("silver", SILVER_TABLE), ("gold", GOLD_TABLE)):
         a, b = once.read(layer, table), twice.read(layer, table)
-        rows.append(
-            (layer, b.count(), a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
-        )
+        count = b.count()
+        rows.append((layer, count, count == a.count() and same_rows(a, b)))
     return spark.createDataFrame(rows, "layer string, row_count bigint, same_as_single_run boolean")
 
 
