@@ -246,10 +246,16 @@ def _values(c: str):
 
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Events delivered at several instants and which fields the redeliveries changed."""
-    typed = require(typed_projection(raw_deliveries(spark, folder)))
+    """Events delivered at several instants and which fields the redeliveries changed.
+
+    Counting distinct values takes a copy of each row per counted field, so events
+    delivered at one instant alone are left out before.
+    """
+    typed = require(typed_projection(raw_deliveries(spark, folder))).repartition("event_id")
+    event = Window.partitionBy("event_id")
+    again = typed.withColumn("_again", F.min("_ingested_at").over(event) < F.max("_ingested_at").over(event)).where("_again")
     return (
-        typed.groupBy("event_id")
+        again.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.count_distinct("_ingested_at").alias("instants"),
@@ -260,7 +266,6 @@ def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
             F.min("_ingested_at").alias("first_ingested_at"),
             F.max("_ingested_at").alias("last_ingested_at"),
         )
-        .where(F.col("instants") >= 2)
     )
 
 

@@ -3,12 +3,22 @@
 from pyspark.sql import functions as F
 
 from lakeline.plans.medallion import same_rows
+from lakeline.plans.upserts import redelivery_changes
 from tests.fixtures import T1, silver_rows
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_same_rows_counts_repeats_and_nulls(spark):
     a, b = (1, None, None, None, T1, "feed"), (2, None, None, "NORTH", T1, None)
     table = silver_rows(spark, [a, a, b])
     assert same_rows(table, silver_rows(spark, [b, a, a]))
     assert not same_rows(table, silver_rows(spark, [a, b, b]))
     assert not same_rows(table, table.where(F.lit(False)))
+
+
+def test_only_redelivered_events_are_copied_to_count_distinct_values(spark, small):
+    found = plan(redelivery_changes(spark, small))
+    assert 0 < found.index("Expand") < found.index("Window")
