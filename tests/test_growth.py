@@ -2,15 +2,24 @@
 
 from pyspark.sql import functions as F
 
+from lakeline.operators.dedup import keep_latest
 from lakeline.plans.medallion import same_rows
 from lakeline.plans.upserts import redelivery_changes
-from tests.fixtures import T1, silver_rows
+from tests.fixtures import T1, T2, silver_rows
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_rows_are_ranked_only_after_they_are_dealt_out_by_key(spark):
+    rows = silver_rows(spark, [(1, None, None, "NORTH", T1, "feed"), (1, None, None, "SOUTH", T2, "feed")])
+    latest = keep_latest(rows)
+    reading = plan(latest).rsplit("Exchange", 1)[1]
+    assert "Sort" not in reading and "Window" not in reading
+    assert [r.region_code for r in latest.collect()] == ["SOUTH"]
+
+
 def test_same_rows_counts_repeats_and_nulls(spark):
     a, b = (1, None, None, None, T1, "feed"), (2, None, None, "NORTH", T1, None)
     table = silver_rows(spark, [a, a, b])
