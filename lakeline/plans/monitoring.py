@@ -166,21 +166,24 @@ def feed_arrival_gaps(spark: SparkSession, folder: str, hours: float = 6.0) -> D
 
 
 def bronze_duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed: rows, exact copies, distinct typed keys and rows without a key."""
-    raw = raw_deliveries(spark, folder)
-    copies = (
-        raw.groupBy(*BRONZE_COLUMNS)
-        .count()
-        .groupBy("_source")
-        .agg(F.sum(F.col("count") - 1).alias("exact_copies"))
+    """Per feed: rows, exact copies, distinct typed keys and rows without a key.
+
+    Equal rows have equal keys, so rows dealt out by key once serve all counts.
+    Rows without a key are spread by their content.
+    """
+    row = F.xxhash64(*BRONZE_COLUMNS)
+    keyed = raw_deliveries(spark, folder).withColumn("_id", parse_long("event_id"))
+    dealt = keyed.withColumn("_place", F.coalesce("_id", row)).repartition("_place")
+    distinct_rows = dealt.groupBy("_place", "_id", *BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    ids = distinct_rows.groupBy("_place", "_id", "_source").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_copies")
     )
-    keys = raw.withColumn("_id", parse_long("event_id"))
-    ids = keys.groupBy("_source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("_id").alias("distinct_ids"),
-        F.count_if(F.col("_id").isNull()).alias("null_ids"),
+    return ids.groupBy("_source").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_copies").alias("exact_copies"),
+        F.count("_id").alias("distinct_ids"),
+        F.coalesce(F.sum(F.when(F.col("_id").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_ids"),
     )
-    return ids.join(copies, "_source").select("_source", "rows", "exact_copies", "distinct_ids", "null_ids")
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:

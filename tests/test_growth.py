@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.dedup import keep_latest
 from lakeline.plans.medallion import same_rows
+from lakeline.plans.monitoring import bronze_duplicate_profile
 from lakeline.plans.upserts import redelivery_changes
 from tests.fixtures import T1, T2, silver_rows
 
@@ -28,6 +29,12 @@ def test_same_rows_counts_repeats_and_nulls(spark):
     assert not same_rows(table, table.where(F.lit(False)))
 
 
+def test_duplicate_profile_reads_and_deals_out_the_rows_once(spark, small):
+    found = plan(bronze_duplicate_profile(spark, small))
+    assert found.count("FileScan") == 1
+    assert "Aggregate" not in found.rsplit("Exchange", 1)[1]
+
+
 def test_only_redelivered_events_are_copied_to_count_distinct_values(spark, small):
     found = plan(redelivery_changes(spark, small))
     assert 0 < found.index("Expand") < found.index("Window")
