@@ -34,7 +34,7 @@ from lakeline.plans.medallion import (
     validate,
 )
 from lakeline.sources import Lakehouse, read_input
-from lakeline.sources.buckets import merge_by_key, store_by_key
+from lakeline.sources.buckets import add_by_key, fold_by_key, merge_by_key, store_by_key
 
 BATCHES_TABLE = "merged_batches"
 
@@ -141,9 +141,10 @@ def maintain_silver(
     Batches are the UTC calendar days of ``_ingested_at``, taken in ascending
     order.  Pending batches are merged in commits of up to
     ``batches_per_commit`` consecutive days (``1`` merges strictly one day per
-    commit).  Every commit rewrites the Silver buckets it has events in and then records its
-    days and their deliveries in ``merged_batches``, so a job stopped at any
-    point resumes with the first day not recorded.  A day that has grown since
+    commit).  Every commit adds its rows to Silver and then records its days and
+    their deliveries in ``merged_batches``, so a job stopped at any point resumes
+    with the first day not recorded.  The rows of all commits are folded into
+    Silver's buckets together, at the end.  A day that has grown since
     is merged again; that changes nothing but for its new rows, because the
     merge settles ties as a rebuild does.  Returns the number of commits made.
     """
@@ -169,13 +170,14 @@ def maintain_silver(
         in_range = (F.col("_ingested_at") >= F.lit(lo)) & (F.col("_ingested_at") < F.lit(hi))
         batch = raw.where(in_range & utc_date("_ingested_at").isin(chunk))
         incoming = validate(batch).select(*SILVER_COLUMNS)
-        merge_by_key(lake, incoming, "silver", SILVER_TABLE, merge_latest)
+        add_by_key(lake, incoming, "silver", SILVER_TABLE)
         record = lake.spark.createDataFrame(
             [(d, sizes[d], dt.datetime.now(dt.timezone.utc)) for d in chunk],
             "landing_date date, deliveries bigint, merged_at timestamp",
         )
         lake.append(record, "silver", BATCHES_TABLE)
         commits += 1
+    fold_by_key(lake, "silver", SILVER_TABLE)
     return commits
 
 

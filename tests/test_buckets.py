@@ -6,7 +6,7 @@ import pytest
 
 from lakeline.operators.upsert import merge_latest, upsert_newer
 from lakeline.sources import Lakehouse
-from lakeline.sources.buckets import BUCKET, merge_by_key, store_by_key, with_bucket
+from lakeline.sources.buckets import BUCKET, add_by_key, fold_by_key, merge_by_key, store_by_key, with_bucket
 from tests.fixtures import T1, T2, T3, silver_rows
 
 DAY = dt.date(2024, 1, 5)
@@ -78,3 +78,16 @@ def test_earlier_version_stays_readable_and_sessions_find_the_table(spark):
     merge_by_key(again, silver_rows(spark, [row(2, T2)]), "silver", "events", merge_latest)
     assert {(r.event_id, r.region_code) for r in again.read("silver", "events").collect()} == {(1, "SOUTH"), (2, "NORTH")}
     assert [r.region_code for r in old.collect()] == ["NORTH"]
+
+
+def test_added_rows_count_at_once_and_are_folded_in_together(spark):
+    lake = stored(spark, [row(1, T1), row(2, T3)])
+    places = lake.recall("silver.events")["places"]
+    add_by_key(lake, silver_rows(spark, [row(1, T2, "SOUTH"), row(3, T1)]), "silver", "events")
+    add_by_key(lake, silver_rows(spark, [row(2, T2, "SOUTH")]), "silver", "events")
+    assert lake.recall("silver.events")["places"] == places
+    expected = {(1, "SOUTH"), (2, "NORTH"), (3, "NORTH")}
+    assert {(r.event_id, r.region_code) for r in lake.read("silver", "events").collect()} == expected
+    fold_by_key(lake, "silver", "events")
+    assert not lake.recall("silver.events")["added"]
+    assert {(r.event_id, r.region_code) for r in spark.table(lake.name("silver", "events")).collect()} == expected
