@@ -28,7 +28,7 @@ from lakeline.plans.medallion import (
 )
 from lakeline.plans.upserts import refresh_gold_days
 from lakeline.sources import Lakehouse
-from lakeline.sources.buckets import merge_by_key, store_by_key
+from lakeline.sources.buckets import add_by_key, fold_by_key, merge_by_key, store_by_key
 from lakeline.sources.payload import extract
 from lakeline.plans.app_feed import event_instant
 
@@ -96,7 +96,8 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
                   files_per_trigger: int = 4, name: str = "silver_stream") -> None:
     """Keep Silver (and optionally partitioned Gold) current from Bronze files.
 
-    Each micro-batch is validated and merged into Silver; with ``with_gold``
+    Each micro-batch is validated and added to Silver, whose buckets are
+    rewritten once all have arrived; with ``with_gold`` it is merged at once and
     the Gold days touched by the batch's events (before and after the merge)
     are recomputed and only their partitions are swapped, so an event moved
     to another day or region leaves its old group.
@@ -112,6 +113,9 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = validate(batch).select(*SILVER_COLUMNS)
+        if not with_gold:
+            add_by_key(lake, incoming, "silver", SILVER_TABLE)
+            return
         # A batch replayed after a stop starts from the Silver version it first met,
         # so that Gold days which its events left are still refreshed.
         started = lake.recall(name)
@@ -119,15 +123,15 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
             started = {"batch": batch_id, "silver": lake.recall(f"silver.{SILVER_TABLE}")}
             lake.record(name, started)
         merged = merge_by_key(lake, incoming, "silver", SILVER_TABLE, merge_latest)
-        if with_gold:
-            before = lake.read_version(started["silver"])
-            refresh_gold_days(lake, before, lake.snapshot("silver", SILVER_TABLE), merged)
+        before = lake.read_version(started["silver"])
+        refresh_gold_days(lake, before, lake.snapshot("silver", SILVER_TABLE), merged)
 
     schema = spark.read.parquet(bronze_path).schema
     stream = read_stream(spark, bronze_path, schema, files_per_trigger)
     _run(
         stream.writeStream.foreachBatch(merge).option("checkpointLocation", lake.checkpoint_folder(name))
     )
+    fold_by_key(lake, "silver", SILVER_TABLE)
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:
