@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.llm.batches import by_size, values
-from lakeline.llm.sampling import bounded_sample
 from lakeline.llm.token_counts import merge_pairs
 from lakeline.llm.words import Memo, split_words
 
@@ -217,34 +216,40 @@ class TextEncoder(Memo):
 def frequent_words(documents: DataFrame, encoder: Broadcast, size: int) -> list[str]:
     """The ``size`` most frequent words of up to 64 bytes over all texts, ties in word order."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            runs: Counter[bytes] = Counter()
-            for text in batch["text"].dropna():
-                for special, part in encoder.value.parts(text):
+    def words(runs: Counter[bytes]) -> pa.RecordBatch:
+        found: Counter[str] = Counter()
+        for run, n in runs.items():
+            for word in encoder.value.words(run):
+                found[word] += n
+        short = {w: n for w, n in found.items() if len(w.encode()) <= 64}
+        return pa.RecordBatch.from_arrays([pa.array(list(short), pa.string()), pa.array(list(short.values()), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs: Counter[bytes] = Counter()
+        for batch in by_size(batches, "text", 4 << 20):
+            for text in values(batch, "text"):
+                for special, part in encoder.value.parts(text.decode()):
                     if not special:
                         runs.update(encoder.value.runs(part))
-            found: Counter[str] = Counter()
-            for run, n in runs.items():
-                for word in encoder.value.words(run):
-                    found[word] += n
-            short = {w: n for w, n in found.items() if len(w.encode()) <= 64}
-            yield pd.DataFrame({"word": list(short), "n": list(short.values())})
+            if len(runs) > 1 << 18:  # bounds the memory; the counts are summed below
+                yield words(runs)
+                runs.clear()
+        yield words(runs)
 
-    counted = documents.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counted = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Collected in a task, so that the driver gets these words alone and not as many from every task.
+    return counted.orderBy(F.desc("n"), "word").limit(size).agg(F.collect_list("word")).first()[0]
 
 
-def compile_encoder(documents: DataFrame, vocabulary: str, lexicon_words: int = 30_000, sample: int = 10_000) -> Broadcast:
+def compile_encoder(documents: DataFrame, vocabulary: str, lexicon_words: int = 30_000) -> Broadcast:
     """An encoder for the vocabulary file, with a lexicon of the corpus's most frequent words.
 
-    Words are counted in ``sample`` documents.  This settles only which words are
-    quick to encode: words outside the lexicon are merged to the same ids.  The
-    lexicon holds ``lexicon_words`` words, so what is broadcast stays a few
+    Words are counted in all documents.  This settles only which words are quick
+    to encode: words outside the lexicon are merged to the same ids.  The lexicon holds ``lexicon_words`` words, so what is broadcast stays a few
     megabytes, whatever the size of the corpus.
     """
     context = documents.sparkSession.sparkContext
-    words = frequent_words(bounded_sample(documents, sample), context.broadcast(TextEncoder(vocabulary)), lexicon_words)
+    words = frequent_words(documents, context.broadcast(TextEncoder(vocabulary)), lexicon_words)
     encoder = TextEncoder(vocabulary)
     encoder.word_ids.lexicon = Lexicon({w.encode(): encoder.word_ids.merge(w) for w in words})
     return context.broadcast(encoder)
