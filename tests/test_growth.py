@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from lakeline.operators.dedup import keep_latest
-from lakeline.plans.medallion import same_rows
-from lakeline.plans.monitoring import bronze_duplicate_profile
+from lakeline.plans.medallion import raw_deliveries, same_rows
+from lakeline.plans.monitoring import bronze_duplicate_profile, judged_rows, manifest
 from lakeline.plans.upserts import redelivery_changes
+from lakeline.sources import Lakehouse
 from tests.fixtures import T1, T2, silver_rows
 
 
@@ -38,3 +39,11 @@ def test_duplicate_profile_reads_and_deals_out_the_rows_once(spark, small):
 def test_only_redelivered_events_are_copied_to_count_distinct_values(spark, small):
     found = plan(redelivery_changes(spark, small))
     assert 0 < found.index("Expand") < found.index("Window")
+
+
+def test_rows_of_held_files_are_found_without_sorting_all_rows(spark, small):
+    raw = raw_deliveries(spark, small)
+    judged = judged_rows(Lakehouse.fresh(spark, "test"), manifest(spark, small), raw)
+    found = plan(judged)
+    assert "BroadcastHashJoin" in found and "Sort" not in found and "hashpartitioning" not in found
+    assert judged.count() == raw.count()
