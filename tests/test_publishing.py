@@ -146,3 +146,10 @@ def test_one_model_is_in_use(spark, odd):
     assert set(found) == {"current", "challenger"} and sum(r["promoted"] for r in found.values()) == 1
     assert found["challenger"]["promoted"] == (found["challenger"]["test_r2"] > found["current"]["test_r2"])
     assert found["current"]["n_train"] < found["challenger"]["n_train"] and found["current"]["n_test"] == found["challenger"]["n_test"]
+
+
+def test_all_feeds_judge_rows_by_the_list_of_held_files(spark, odd):
+    lake = Lakehouse.fresh(spark)
+    publishing.refresh_feeds(lake, medallion.raw_deliveries(spark, odd), monitoring.manifest(spark, odd), read_input(spark, odd, "json_landing"))
+    listed = lake.read("bronze", "held_file_names")
+    assert same(listed, lake.read("bronze", "held_files").select(*listed.columns).distinct())
