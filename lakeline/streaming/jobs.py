@@ -3,9 +3,10 @@
 Every stream keeps a checkpoint in the shared storage root, so a stopped or
 failed job restarts where it left off; each run processes what has arrived
 and stops (``availableNow``), which suits a scheduled job and a long-running
-one alike.  Silver and Gold are maintained in ``foreachBatch``: the merge keeps
-per key the row a full rebuild would keep, so replaying a micro-batch after a
-failure, or grouping the input differently, gives the same tables.  No
+one alike.  Silver is maintained in ``foreachBatch``, and Gold follows it at the
+end of each run: the merge keeps per key the row a full rebuild would keep, so
+replaying a micro-batch after a failure, or grouping the input differently,
+gives the same tables.  No
 watermark drops late Bronze rows: lateness in Silver and Gold is unbounded.
 """
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lakeline.operators.metrics import GOLD_SCHEMA
 from lakeline.operators.typing import SILVER_COLUMNS, SILVER_SCHEMA
-from lakeline.operators.upsert import merge_latest
 from lakeline.plans.medallion import (
     BRONZE_TABLE,
     GOLD_TABLE,
@@ -28,7 +28,7 @@ from lakeline.plans.medallion import (
 )
 from lakeline.plans.upserts import refresh_gold_days
 from lakeline.sources import Lakehouse
-from lakeline.sources.buckets import add_by_key, fold_by_key, merge_by_key, store_by_key
+from lakeline.sources.buckets import add_by_key, fold_by_key, store_by_key
 from lakeline.sources.payload import extract
 from lakeline.plans.app_feed import event_instant
 
@@ -96,11 +96,12 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
                   files_per_trigger: int = 4, name: str = "silver_stream") -> None:
     """Keep Silver (and optionally partitioned Gold) current from Bronze files.
 
-    Each micro-batch is validated and added to Silver, whose buckets are
-    rewritten once all have arrived; with ``with_gold`` it is merged at once and
-    the Gold days touched by the batch's events (before and after the merge)
-    are recomputed and only their partitions are swapped, so an event moved
-    to another day or region leaves its old group.
+    Each micro-batch is validated and added to Silver, where readers count it at
+    once; the buckets are rewritten once all have arrived.  With ``with_gold``
+    the Gold days that the run's events left or entered are then recomputed and
+    only their partitions are swapped, so an event moved to another day or
+    region leaves its old group.  Work thus follows the rows that arrived, not
+    the number of batches times the size of Silver.
     """
     spark = lake.spark
     lake.ensure_layer("silver", LAYER_COMMENTS["silver"])
@@ -111,27 +112,44 @@ def silver_stream(lake: Lakehouse, bronze_path: str, with_gold: bool = False,
         empty = spark.createDataFrame([], GOLD_SCHEMA)
         lake.replace(empty, "gold", GOLD_TABLE, partition_by=["event_date"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = validate(batch).select(*SILVER_COLUMNS)
-        if not with_gold:
-            add_by_key(lake, incoming, "silver", SILVER_TABLE)
-            return
-        # A batch replayed after a stop starts from the Silver version it first met,
-        # so that Gold days which its events left are still refreshed.
-        started = lake.recall(name)
-        if started is None or started["batch"] != batch_id:
-            started = {"batch": batch_id, "silver": lake.recall(f"silver.{SILVER_TABLE}")}
-            lake.record(name, started)
-        merged = merge_by_key(lake, incoming, "silver", SILVER_TABLE, merge_latest)
-        before = lake.read_version(started["silver"])
-        refresh_gold_days(lake, before, lake.snapshot("silver", SILVER_TABLE), merged)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_by_key(lake, validate(batch).select(*SILVER_COLUMNS), "silver", SILVER_TABLE)
 
     schema = spark.read.parquet(bronze_path).schema
     stream = read_stream(spark, bronze_path, schema, files_per_trigger)
     _run(
-        stream.writeStream.foreachBatch(merge).option("checkpointLocation", lake.checkpoint_folder(name))
+        stream.writeStream.foreachBatch(add).option("checkpointLocation", lake.checkpoint_folder(name))
     )
-    fold_by_key(lake, "silver", SILVER_TABLE)
+    if with_gold:
+        _fold_with_gold(lake, name)
+    else:
+        fold_by_key(lake, "silver", SILVER_TABLE)
+
+
+def _fold_with_gold(lake: Lakehouse, name: str) -> None:
+    """Fold the added rows into Silver's buckets and refresh the Gold days that they changed.
+
+    The Silver version that Gold shows is recorded first and forgotten last.  A
+    run that follows a stop in between starts from it, so that Gold days which
+    events left are still refreshed.
+    """
+    pending = f"{name}.gold"
+    started = lake.recall(pending)
+    if started and started["silver"]:
+        _refresh_gold(lake, started["silver"])
+    known = lake.recall(f"silver.{SILVER_TABLE}")
+    if known.get("added"):
+        lake.record(pending, {"silver": known})
+        fold_by_key(lake, "silver", SILVER_TABLE)
+        _refresh_gold(lake, known)
+    lake.record(pending, {"silver": None})
+
+
+def _refresh_gold(lake: Lakehouse, known: dict) -> None:
+    """Bring Gold from the buckets of a recorded Silver version to the current Silver."""
+    base = known | {"added": []}
+    added = lake.read_version(base | {"places": dict(enumerate(known["added"]))})
+    refresh_gold_days(lake, lake.read_version(base), lake.snapshot("silver", SILVER_TABLE), added)
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str, restarts: int = 1) -> DataFrame:

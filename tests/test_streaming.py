@@ -77,3 +77,16 @@ def test_stop_between_silver_and_gold_leaves_no_old_day(spark, monkeypatch):
             jobs.silver_stream(lake, path, with_gold=True)
     jobs.silver_stream(lake, path, with_gold=True)
     assert [str(r.event_date) for r in lake.read("gold", medallion.GOLD_TABLE).collect()] == ["2024-02-01"]
+
+
+def test_gold_days_are_refreshed_once_for_many_batches(spark, monkeypatch):
+    lake = Lakehouse.fresh(spark, "test")
+    for day in (1, 2, 3):
+        path = _land(spark, lake, _delivery("1", f"2024-01-0{day}", "5.00", f"2024-02-0{day} 00:00:00"))
+    refreshed = []
+    refresh = jobs.refresh_gold_days
+    monkeypatch.setattr(jobs, "refresh_gold_days", lambda *given: refreshed.append(refresh(*given)))
+    for _ in range(2):
+        jobs.silver_stream(lake, path, with_gold=True, files_per_trigger=1)
+    assert [[str(day) for day in days] for days in refreshed] == [["2024-01-03"]]
+    assert [str(r.event_date) for r in lake.read("gold", medallion.GOLD_TABLE).collect()] == ["2024-01-03"]
