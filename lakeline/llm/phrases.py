@@ -1,23 +1,20 @@
 """Phrases whose words keep company more often than their parts do.
 
-Phrases are counted length by length.  A relation of occurrences says which
-phrase starts at each word, stored in the order of the words.  Joining it with
-itself at the next word of the same piece gives the phrases that are one word
-longer; these are counted over the corpus, and only occurrences of frequent ones
-are extended further.
-
-The relation is kept in blocks of documents, as one array of phrase numbers per
-block.  A block tells the corpus each of its phrases once, with a count, and
-learns which of them are frequent, so a common phrase costs a row per block
-instead of one per occurrence.  A frequent phrase is named by the first block and
-number that it has; longer phrases are pairs of such names, and no text travels
-after the single words.
+Nearly all phrases of a corpus are rare, and telling the corpus each of them by
+its text would move several times the input.  So phrases of all lengths are
+sifted first.  A hash gives each phrase one of about as many slots as there are
+occurrences.  Every block of documents says how often it uses each slot, in about
+two bytes an occurrence, and learns which slots are used often enough over all
+blocks.  A frequent phrase always lies in such a slot, a rare one hardly ever.
+The phrases left are then counted exactly, by their text, which travels sorted and
+compressed.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +27,16 @@ from lakeline.llm.batches import by_size, values
 from lakeline.llm.components import kept
 from lakeline.sources.lakehouse import shared_root
 
-BLOCK = 1 << 22  # bytes of text in a block, about
+BLOCK = 1 << 23  # bytes of text in a block, about
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text has this byte
 _PIECES = bytes(BREAK[0] if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-NUMBER_BITS, BLOCK_BITS = 26, 13  # of a phrase in its block, and of a block in its task
-_WORDS = "block long, lang string, places binary, phrases array<struct<phrase:string,n:int>>"
-_PAIRS = "block long, places binary, phrases array<struct<first:long,last:long,n:int>>"
+BLOCK_BITS = 13  # of the number of a block in its task
+PART_BITS = 22  # of a slot in its part; a part is counted in one go
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_BLOCKS = "block long, lang string, n long, places binary, words binary"
+_SLOTS = "part int, block long, slots binary"
+_TEXTS = "part int, lang string, phrases binary, n binary"
+_COUNTS = "lang string, phrase string, f long"
 
 
 class _Numbers(dict):
@@ -46,17 +47,28 @@ class _Numbers(dict):
         return number
 
 
-def _row(block: int, places: np.ndarray, **phrases: pa.Array) -> dict[str, pa.Array]:
-    listed = pa.StructArray.from_arrays(list(phrases.values()), names=list(phrases))
-    return {
-        "block": pa.array([block], pa.int64()),
-        "places": pa.array([places.astype("<i4").tobytes()], pa.binary()),
-        "phrases": pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed),
-    }
+def _compressed(data: bytes) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as out:
+        out.write(data)
+    return sink.getvalue().to_pybytes()
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences of single words, in blocks of one language."""
+def _expanded(data: bytes) -> bytes:
+    return pa.input_stream(pa.py_buffer(data), compression="zstd").read()
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, all their low bytes first, which compresses better."""
+    return _compressed(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(_expanded(data), "u1").reshape(4, -1).T).view("<u4").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of one language: its different words, and which of them stands at each place (0: a break)."""
     block = TaskContext.get().partitionId() << BLOCK_BITS
     for batch in batches:
         langs = batch.column("lang")
@@ -64,38 +76,58 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_size(alike, "text", BLOCK):
             words = BREAK.join(values(part, "text")).lower().translate(_PIECES).replace(BREAK, b" " + BREAK + b" ").split()
             numbers = _Numbers({BREAK: 0})
-            places = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) - 1
+            places = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
             if len(numbers) > 1:
-                found = pa.array(list(numbers)[1:], pa.binary()).cast(pa.string())
-                row = _row(block, places, phrase=found, n=pa.array(np.bincount(places[places >= 0]), pa.int32()))
-                yield pa.RecordBatch.from_pydict({"block": row.pop("block"), "lang": part.column("lang")[:1]} | row)
+                row = {"n": np.count_nonzero(places), "places": _packed(places), "words": _compressed(b" ".join(list(numbers)[1:]))}
+                yield pa.RecordBatch.from_pylist([{"block": block, "lang": part.column("lang")[0].as_py()} | row])
                 block += 1
 
 
-def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences one word longer, where frequent phrases start at a word and at the next."""
+def _phrases(row: dict, longest: int, parts: int, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, where the phrases of a block start and their slots; if given, only those in ``wanted`` slots."""
+    places, seed = _unpacked(row["places"]), crc32(row["lang"].encode())
+    codes = np.array([0, *(crc32(word, seed) for word in row["words"])], np.uint64) * _MIX
+    starts = np.flatnonzero(places)
+    places = np.append(places, np.zeros(longest, places.dtype))
+    code = np.zeros(len(starts), np.uint64)
+    for length in range(longest):
+        last = places[starts + length]
+        inside = last > 0
+        starts, code = starts[inside], code[inside] * _MIX + codes[last[inside]]
+        slots = (code >> np.uint64(16)) % np.uint64(parts << PART_BITS)
+        if wanted is not None:
+            found = wanted[np.minimum(np.searchsorted(wanted, slots), len(wanted) - 1)] == slots
+            starts, code, slots = starts[found], code[found], slots[found]
+        yield starts, slots
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            frequent = batch.column("frequent")[row].values
-            known, names = frequent.field("number").to_numpy(), frequent.field("name").to_numpy()
-            places = np.frombuffer(batch.column("places")[row].as_buffer(), "<i4")
-            numbers = np.full(max(places.max(), known.max()) + 2, -1, np.int64)
-            numbers[known] = np.arange(len(known))
-            places = numbers[places]  # -1, no phrase, reads the last number, which is -1 too
-            both = (places[:-1] >= 0) & (places[1:] >= 0)
-            if both.any():
-                pairs, found, counts = np.unique(places[:-1][both] << 32 | places[1:][both], return_inverse=True, return_counts=True)
-                longer = np.full(len(both), -1, np.int32)
-                longer[both] = found
-                first, last = names[pairs >> 32], names[pairs & 0xFFFFFFFF]
-                yield pa.RecordBatch.from_pydict(
-                    _row(batch.column("block")[row].as_py(), longer, first=pa.array(first), last=pa.array(last), n=pa.array(counts, pa.int32()))
-                )
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            yield row | {"words": _expanded(row["words"]).split(b" ")}
+
+
+def _sifted(blocks: DataFrame, least: int, longest: int, parts: int) -> DataFrame:
+    """The slots of each block that all blocks together use ``least`` times."""
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            slots = np.sort(np.concatenate([slots for _, slots in _phrases(row, longest, parts)]))
+            # Beyond ``least`` uses in one block, more of them tell nothing new.
+            slots = np.concatenate([slots[:least], slots[least:][slots[least:] != slots[:-least]]])
+            part, first = np.unique(slots >> np.uint64(PART_BITS), return_index=True)
+            inner = (slots & np.uint64((1 << PART_BITS) - 1)).astype(np.int64)
+            packed = [_packed(np.diff(own, prepend=0)) for own in np.split(inner, first[1:])]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(part.astype(np.int32)), "block": pa.array([row["block"]] * len(part), pa.int64()), "slots": packed})
+
+    def frequent(part: pa.Table) -> pa.Table:
+        slots = [np.cumsum(_unpacked(own), dtype=np.uint32) for own in part["slots"].to_pylist()]
+        often = np.bincount(np.concatenate(slots), minlength=1 << PART_BITS) >= least
+        left = [np.unique(own[often[own]]) for own in slots]
+        return part.set_column(2, "slots", pa.array([_packed(np.diff(own, prepend=0)) if len(own) else None for own in left], pa.binary()))
+
+    return blocks.mapInArrow(used, _SLOTS).groupBy("part").applyInArrow(frequent, _SLOTS).filter("slots is not null")
 
 
 def frequent_phrases(documents: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -104,33 +136,47 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int) -> tuple[Da
     The first has ``lang``, ``phrase``, ``words`` (their number) and ``f``; the
     second ``lang`` and ``n``, the number of all its words.
     """
-    folder = f"{shared_root(documents.sparkSession)}/phrases-{uuid.uuid4().hex}"
+    spark = documents.sparkSession
+    path = f"{shared_root(spark)}/phrases-{uuid.uuid4().hex}"
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = _stored(texts.mapInArrow(_words, _WORDS), f"{folder}/occurrences-1")
-    sizes = relation.groupBy("lang").agg(F.sum(F.aggregate("phrases", F.lit(0).cast("long"), lambda s, p: s + p["n"])).alias("n"))
-    counts = shorter = None
-    for words in range(1, longest + 1):
-        parts = ["phrase", "lang"] if words == 1 else ["first", "last"]
-        listed = relation.select("block", *parts[1:] * (words == 1), F.posexplode("phrases").alias("number", "x")).select("*", "x.*").drop("x")
-        name = F.shiftleft("block", NUMBER_BITS).bitwiseOR(F.col("number"))
-        alike = Window.partitionBy(*parts)
-        counted = listed.withColumns({"f": F.sum("n").over(alike), "name": F.min(name).over(alike)}).filter(F.col("f") >= least)
-        # One row of each phrase says what it is; the others only tell their blocks its name.
-        own = F.col("name") == name
-        frequent = _stored(counted.select("block", "number", "name", *[F.when(own, F.col(c)).alias(c) for c in (*parts, "f")]), f"{folder}/frequent-{words}")
-        named = frequent.filter("f is not null").select("name", *parts, "f")
-        if words > 1:
-            begin = shorter.select(F.col("name").alias("first"), "lang", F.col("phrase").alias("begin"))
-            end = shorter.select(F.col("name").alias("last"), F.substring_index("phrase", " ", -1).alias("end"))
-            named = named.join(begin, "first").join(end, "last").withColumn("phrase", F.concat_ws(" ", "begin", "end"))
-        shorter = kept(named.select("name", "lang", "phrase", "f"))
-        found = shorter.select("lang", "phrase", F.lit(words).alias("words"), "f")
-        counts = counts.unionAll(found) if counts else found
-        if words < longest:
-            known = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "name")).alias("frequent"))
-            candidates = relation.select("block", "places").join(known, "block")
-            relation = _stored(candidates.mapInArrow(_longer, _PAIRS), f"{folder}/occurrences-{words + 1}")
-    return counts, sizes
+    texts.mapInArrow(_blocks, _BLOCKS).write.parquet(path)
+    blocks = spark.read.schema(_BLOCKS).parquet(path)
+    sizes = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    parts = 1 + ((blocks.agg(F.sum("n")).first()[0] or 0) * longest >> PART_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The phrases of each block in the slots left, with their text."""
+        for row in _rows(batches):
+            wanted = np.sort(np.concatenate([np.cumsum(_unpacked(x["slots"]), dtype=np.uint64) + np.uint64(x["part"] << PART_BITS) for x in row["wanted"]]))
+            places, words = _unpacked(row["places"]).astype(np.int64), pa.array(row["words"], pa.binary()).cast(pa.string())
+            numbers, phrases, found = np.zeros(len(places), np.int64), None, []
+            for length, (starts, slots) in enumerate(_phrases(row, longest, parts, wanted)):
+                # A phrase is the one that is a word shorter, by its number in the block, and its last word.
+                pairs, first, numbers[starts], n = np.unique(numbers[starts] << 32 | places[starts + length], True, True, True)
+                last = words.take(pa.array((pairs & 0xFFFFFFFF) - 1))
+                phrases = pc.binary_join_element_wise(phrases.take(pa.array(pairs >> 32)), last, " ") if length else last
+                found.append(pa.table({"part": (slots[first] >> np.uint64(PART_BITS)).astype(np.int32), "phrase": phrases, "n": n}))
+            found = pa.concat_tables(found).sort_by([("part", "ascending"), ("phrase", "ascending")])
+            part, first = np.unique(found["part"].to_numpy(), return_index=True)
+            own = [found.slice(start, end - start) for start, end in zip(first, [*first[1:], len(found)])]
+            texts = [_compressed("\n".join(x["phrase"].to_pylist()).encode()) for x in own]
+            yield pa.RecordBatch.from_pydict({"part": part, "lang": [row["lang"]] * len(own), "phrases": texts, "n": [_packed(x["n"].to_numpy()) for x in own]})
+
+    def add(part: pa.Table) -> pa.Table:
+        """The sums of one part, which has all counts of its phrases."""
+        sums = []
+        for lang in part["lang"].unique():
+            rows = part.filter(pc.equal(part["lang"], lang))
+            phrases = pa.chunked_array([pa.array(_expanded(x).split(b"\n"), pa.binary()).cast(pa.string()) for x in rows["phrases"].to_pylist()])
+            counts = pa.table({"phrase": phrases, "n": np.concatenate([_unpacked(x) for x in rows["n"].to_pylist()]).astype(np.int64)})
+            counts = counts.group_by("phrase").aggregate([("n", "sum")])
+            counts = counts.filter(pc.greater_equal(counts["n_sum"], least))
+            sums.append(pa.table({"lang": pa.repeat(lang, len(counts)), "phrase": counts["phrase"], "f": counts["n_sum"]}))
+        return pa.concat_tables(sums)
+
+    wanted = _sifted(blocks, least, longest, parts).groupBy("block").agg(F.collect_list(F.struct("part", "slots")).alias("wanted"))
+    counted = blocks.join(wanted, "block").mapInArrow(count, _TEXTS).groupBy("part").applyInArrow(add, _COUNTS)
+    return kept(counted.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "f")), sizes
 
 
 def _span(words, start, length):

@@ -1,13 +1,16 @@
 """Phrases, repeated lines and spelling variants against plain versions, on small rows."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeline.llm import phrases, repeated_lines, spelling
+from lakeline.sources.lakehouse import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n int, lines string, word string"
 NOTICE = "All rights reserved here"
@@ -91,6 +94,16 @@ def test_collocations_equal_a_plain_count(spark, documents, least, top):
     assert len(expected) > 5
 
 
+def test_rare_phrases_take_less_room_than_their_texts(spark):
+    # The texts are made up so that all words are frequent and nearly all phrases rare.
+    texts = [(" ".join(random.Random(i).choices([f"w{n}" for n in range(200)], k=5000)) + ". new york city", "en") for i in range(40)]
+    folder = Path(shared_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    counts, _ = phrases.frequent_phrases(spark.createDataFrame(texts, "text string, lang string").coalesce(2), least=30, longest=4)
+    assert {r.phrase for r in counts.filter("words > 1").collect()} == {"new york", "york city", "new york city"}
+    assert 0 < sum(f.stat().st_size for f in set(folder.rglob("*")) - before if f.is_file()) < sum(len(text) for text, _ in texts)
+
+
 def one_edit(a, b):
     a, b = sorted((a, b), key=len, reverse=True)
     if len(a) == len(b):
