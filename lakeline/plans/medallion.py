@@ -214,20 +214,26 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 
 def bronze_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the chain after landing the same batch twice; compare with one landing."""
+    """Run the chain, land the same batch again and rerun the chain; compare each layer with the first run.
+
+    Landing only adds rows to Bronze, so Bronze is as before exactly if it has as many rows.
+    """
     raw = raw_deliveries(spark, folder)
-    once = Lakehouse.fresh(spark)
-    land(once, raw)
-    silver_gold(once, once.read("bronze", BRONZE_TABLE))
-    twice = Lakehouse.fresh(spark)
-    land(twice, raw)
-    land(twice, raw)
-    silver_gold(twice, twice.read("bronze", BRONZE_TABLE))
-    rows = []
-    for layer, table in (("bronze", BRONZE_TABLE), ("silver", SILVER_TABLE), ("gold", GOLD_TABLE)):
-        a, b = once.read(layer, table), twice.read(layer, table)
-        count = b.count()
-        rows.append((layer, count, count == a.count() and same_rows(a, b)))
+    lake = Lakehouse.fresh(spark)
+
+    def run() -> None:
+        land(lake, raw)
+        silver_gold(lake, lake.read("bronze", BRONZE_TABLE))
+
+    run()
+    landed = lake.read("bronze", BRONZE_TABLE).count()
+    single = {table: lake.snapshot(layer, table) for layer, table in (("silver", SILVER_TABLE), ("gold", GOLD_TABLE))}
+    run()
+    count = lake.read("bronze", BRONZE_TABLE).count()
+    rows = [("bronze", count, count == landed)]
+    for layer, table in (("silver", SILVER_TABLE), ("gold", GOLD_TABLE)):
+        again = lake.read(layer, table)
+        rows.append((layer, again.count(), same_rows(single[table], again)))
     return spark.createDataFrame(rows, "layer string, row_count bigint, same_as_single_run boolean")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline.operators.metrics import daily_metrics, sorted_report
+from lakeline.plans import medallion
 from lakeline.plans.medallion import (
     BRONZE_TABLE,
     GOLD_TABLE,
@@ -41,6 +42,17 @@ def test_sample_batch_twice(spark):
         assert {tuple(r) for r in lake.read("gold", GOLD_TABLE).collect()} == SAMPLE_GOLD
 
 
+@pytest.mark.parametrize("rows, same", [(DIRTY + DIRTY[:3] + [(None,) * 4 + (T1, "b1")], False), ([], True)])
+def test_replay_lands_the_batch_once_per_run(spark, tmp_path, monkeypatch, rows, same):
+    spark.createDataFrame(rows, BRONZE_DDL).write.parquet(f"{tmp_path}/raw_deliveries.parquet")
+    landings = []
+    monkeypatch.setattr(medallion, "land", lambda *a: landings.append(a) or land(*a))
+    silver = validate(spark.createDataFrame(rows, BRONZE_DDL))
+    assert {tuple(r) for r in medallion.bronze_replay(spark, str(tmp_path)).collect()} == {
+        ("bronze", 2 * len(rows), same), ("silver", silver.count(), True), ("gold", daily_metrics(silver).count(), True)}
+    assert len(landings) == 2
+
+
 def test_stamp_shares_one_instant(spark):
     batch = spark.createDataFrame(SAMPLE, RAW_DDL)
     stamped = stamp(batch, "src")
