@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +94,16 @@ def repaired(raw: DataFrame) -> DataFrame:
 
 
 def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """New Silver rows whose event is new ('added') or has another value in any column ('changed')."""
-    before = old.select("event_id", F.struct(*SILVER_COLUMNS).alias("before"))
-    joined = new.select(*SILVER_COLUMNS, F.struct(*SILVER_COLUMNS).alias("after")).join(before, "event_id", "left")
-    action = F.when(F.col("before").isNull(), "added").when(~F.col("before").eqNullSafe(F.col("after")), "changed")
-    return joined.withColumn("action", action).where("action IS NOT NULL").select("event_id", "action", *SILVER_COLUMNS[1:])
+    """New Silver rows whose event is new ('added') or has another value in any column ('changed').
+
+    Both tables are dealt out by event as plain columns, each value once; they are compared after they meet.
+    """
+    values = SILVER_COLUMNS[1:]
+    before = old.select("event_id", F.lit(True).alias("_known"), *[F.col(c).alias(f"_old_{c}") for c in values])
+    joined = new.select(*SILVER_COLUMNS).join(before, "event_id", "left")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in values])
+    action = F.when(F.col("_known").isNull(), "added").when(~same, "changed")
+    return joined.withColumn("action", action).where("action IS NOT NULL").select("event_id", "action", *values)
 
 
 def silver_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lakeline.operators.typing import typed_projection
 from lakeline.plans import accounting
 from lakeline.plans.medallion import validate
 from tests.conftest import data_root
-from tests.fixtures import BRONZE_DDL, DIRTY
+from tests.fixtures import BRONZE_DDL, DIRTY, T1, T2, silver_rows
 from tests.oracle import assert_same, duckdb_rows
 
 
@@ -35,6 +35,15 @@ def test_deliveries_add_up(spark):
     assert accounting.account(typed_projection(raw.limit(0)), validate(raw.limit(0))).count() == 0
 
 
+def test_silver_changes_deal_out_each_value_once(spark):
+    same, empty = (1, None, None, None, T1, None), (2, None, None, "NORTH", T1, "feed")
+    filled, new = (2, None, None, None, T1, "feed"), (3, None, None, None, T2, None)
+    found = accounting.silver_changes(silver_rows(spark, [same, empty, empty]), silver_rows(spark, [same, filled, new]))
+    assert sorted((r.event_id, r.action, r.region_code) for r in found.collect()) == [
+        (2, "changed", None), (2, "changed", None), (3, "added", None)]
+    assert "struct(" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 DATES = {
     "2024-3-5": "2024-03-05", " 2024-03-05 ": "2024-03-05", "2024-03-05 23:59:59": "2024-03-05",
     "3/5/2024": "2024-03-05", "12/31/2024 00:00:00": "2024-12-31", "2024-03-05T10:00:00": "2024-03-05T10:00:00",
