incremental_refresh: deal out whole batch rows once per merge

Symptom: incremental_refresh shuffled its batch three times with all columns to merge it into Silver.
Evidence: The merge grouped whole rows to count versions, dealt them out again by key and once more to find new keys; 754 MB were shuffled for 3.8 million deliveries.
Fix: Versions are counted as key, version and count alone. The rows that replace others or bring new keys come from two joins that share one shuffle of the batch, and a hot key can be split in both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1876 -> 1152 s, shuffle 7.63 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.54 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6487 -> 4726 s, shuffle 45.88 -> 33.41 GB, spill 0.00 -> 0.00 GB, read 15.39 -> 15.58 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 906 -> 705 MB; with hot keys, at 1 GB of input CPU 1167 -> 1255 s, shuffle 7.63 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.56 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,9 +12,10 @@ UPDATE SET * WHEN NOT MATCHED THEN INSERT *``:
 * two source rows updating one target row make the job fail.
 
 Target rows and the source, reduced to counted versions per key, meet in one
-window per key that decides which target rows are replaced; new keys are
-inserted by an anti join.  The conflict check is an expression evaluated in the
-same pass, so a failing merge fails before anything is written.
+window per key that decides which target rows stay.  The rows that replace the
+others are joined to them, and new keys are inserted by an anti join.  The
+conflict check is an expression evaluated in the same pass, so a failing merge
+fails before anything is written.
 """
 
 from __future__ import annotations
@@ -27,10 +28,6 @@ from pyspark.sql import functions as F
 from lakeline.operators.dedup import TIEBREAK, VERSION, keep_latest
 
 
-def _flag(df: DataFrame, side: int) -> DataFrame:
-    return df.withColumn("_side", F.lit(side))
-
-
 def upsert_newer(
     target: DataFrame,
     source: DataFrame,
@@ -40,76 +37,50 @@ def upsert_newer(
     """The target's rows after merging ``source`` into it (see module docstring).
 
     Each target row is judged on its own version, as a MERGE does.  The source
-    is first reduced to one counted row per (key, version), a grouping Spark
+    is first reduced to counted (key, version) pairs, a grouping Spark
     pre-aggregates on every map task, so a key or a group of copies holding a
-    large share of the batch moves as a handful of rows.  Within a key, those
-    version rows and the target rows are ordered by version, and a range frame
+    large share of the batch moves as a handful of short rows.  Within a key,
+    those pairs and the target rows are ordered by version, and a running sum
     counts the source rows strictly newer than each target row: one replaces
-    it, two or more fail the job, none leaves it.  Source rows of keys without
-    target rows are inserted, every copy, by an anti join on the key, which
-    adaptive execution splits when one key is skewed.
+    it, two or more fail the job, none leaves it.
+
+    Whole source rows are dealt out by key alone, once for both joins: one finds
+    the rows that replace target rows, the other inserts every copy of the keys
+    that the target lacks.  Adaptive execution splits them when one key is skewed.
     """
     columns = target.columns
     source = source.select(*columns)
     keyed = _null_key_filter(keys, present=True)
-    row = F.struct(*[F.col(c) for c in columns])
-    key_cols = [F.col(k) for k in keys]
-    targets = target.where(keyed).select(
-        *key_cols,
-        F.unix_micros(F.col(version)).alias("_v"),
-        F.lit(0).alias("_side"),
-        F.lit(0).cast("bigint").alias("_c"),
-        row.alias("_r"),
+    held, arriving = target.where(keyed), source.where(keyed)
+
+    versions = arriving.where(F.col(version).isNotNull()).groupBy(*keys, version).agg(F.count(F.lit(1)).alias("_arrived"))
+    # Of rows with one version the target's come first, so only strictly newer source rows precede them.
+    newer = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last(), F.col("_arrived").asc_nulls_first())
+    judged = held.unionByName(versions, allowMissingColumns=True).withColumn(
+        "_newer", F.when(F.col(version).isNotNull(), F.sum("_arrived").over(newer))
     )
-    versions = (
-        source.where(keyed & F.col(version).isNotNull())
-        .groupBy(*keys, version)
-        .agg(F.count(F.lit(1)).alias("_c"), F.any_value(row).alias("_r"))
-        .select(
-            *key_cols,
-            F.unix_micros(F.col(version)).alias("_v"),
-            F.lit(1).alias("_side"),
-            "_c",
-            "_r",
+    in_target = F.col("_arrived").isNull()
+    conflict = F.raise_error(
+        F.concat(
+            F.lit("merge conflict: several source rows update the target row with key "),
+            F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]),
         )
     )
-    newer = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col("_v").desc_nulls_last())
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    marked = targets.unionByName(versions).select(
-        *keys,
-        "_v",
-        "_side",
-        "_r",
-        F.coalesce(F.sum("_c").over(newer), F.lit(0)).alias("_newer"),
-        F.first(F.when(F.col("_side") == 1, F.col("_r")), ignorenulls=True)
-        .over(newer)
-        .alias("_update"),
-    )
-    newer_count = F.when(F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_newer"))
-    checked = F.when(
-        newer_count > 1,
-        F.raise_error(
-            F.concat(
-                F.lit("merge conflict: several source rows update the target row with key "),
-                F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]),
-            )
-        ),
-    ).otherwise(newer_count)
-    kept = (
-        marked.where(F.col("_side") == 0)
-        .withColumn("_n", checked)
-        .select(F.when(F.col("_n") == 1, F.col("_update")).otherwise(F.col("_r")).alias("_row"))
-        .select("_row.*")
-    )
-    target_keys = target.where(keyed).select(*keys).distinct()
-    inserted = source.where(keyed).join(target_keys, list(keys), "left_anti").select(*columns)
-    unkeyed = target.where(_null_key_filter(keys, present=False)).unionByName(
-        source.where(_null_key_filter(keys, present=False))
+    stays = F.when(in_target & (F.col("_newer") > 1), conflict.cast("boolean")).otherwise(in_target & F.col("_newer").isNull())
+    kept = judged.where(stays).select(*columns)
+
+    # Target rows that repeat a key and version are counted, so a key repeated on both sides does not multiply.
+    standing = held.groupBy(*keys, F.col(version).alias("_held")).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    updates = (
+        arriving.join(standing, list(keys))
+        .where(F.coalesce(F.col(version) > F.col("_held"), F.lit(False)))
+        .select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
+        .select(*columns)
     )
-    return kept.unionByName(inserted).unionByName(unkeyed)
+    # Repeated keys do no harm here, and grouping them would keep adaptive execution from splitting the join.
+    inserted = arriving.join(held.select(*keys), list(keys), "left_anti").select(*columns)
+    unkeyed = target.where(~keyed).unionByName(source.where(~keyed))
+    return kept.unionByName(updates).unionByName(inserted).unionByName(unkeyed)
 
 
 def _null_key_filter(keys: Sequence[str], present: bool):

@@ -120,6 +120,31 @@ def test_upsert_matches_row_by_row_merge_with_a_hot_key(spark):
     assert checked > 0
 
 
+def test_upsert_of_repeated_keys_matches_row_by_row_merge(spark):
+    import random
+
+    rng = random.Random(3)
+    times = [None, t1, t2, t3]
+    target, source, want = [], [], []
+    for key in range(400):
+        old, new = ([row(key, rng.choice([None, "1", "2"]), rng.choice(times)) for _ in range(rng.randint(0, 3))] for _ in "ab")
+        merged = _merge_by_hand(old, new)
+        if merged is not None:  # conflicting keys would fail the job
+            target, source, want = target + old, source + new, want + merged
+    # One key repeated on both sides, of which a single source row is newer.
+    target += [row(900, "1", t2)] * 500
+    source += [row(900, "2", t1)] * 500 + [row(900, "3", t3)]
+    want += [row(900, "3", t3)] * 500
+    assert _result(upsert_newer(silver_rows(spark, target), silver_rows(spark, source))) == _result(silver_rows(spark, want))
+
+
+def test_upsert_counts_source_versions_without_their_rows(spark):
+    merged = upsert_newer(silver_rows(spark, TARGET), silver_rows(spark, SOURCE))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # Whole rows in a grouping would be sorted first and dealt out twice more.
+    assert "any_value" not in plan and "SortAggregate" not in plan
+
+
 def test_upsert_plan_pre_aggregates_the_source(spark):
     merged = upsert_newer(silver_rows(spark, TARGET), silver_rows(spark, SOURCE))
     plan = merged._jdf.queryExecution().executedPlan().toString()
